@@ -9,7 +9,7 @@ from callmetrics.functions.parsing import (
     row_hash,
 )
 from callmetrics.functions.rates import pct_half_up, ratio
-from callmetrics.functions.times import day_start, epoch_micros_ntz, hour_start
+from callmetrics.functions.times import day_start, epoch_micros_ntz, hour_start, unix_micros_delay
 
 __all__ = [
     "band_weight",
@@ -23,4 +23,5 @@ __all__ = [
     "pct_half_up",
     "ratio",
     "row_hash",
+    "unix_micros_delay",
 ]

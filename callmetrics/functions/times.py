@@ -31,3 +31,8 @@ def hour_start(ts: str | Column) -> Column:
 def epoch_micros_ntz(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock value, read as UTC."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+
+
+def unix_micros_delay(later_utc: str | Column, wallclock: str | Column) -> Column:
+    """Microseconds from a wall-clock value (read as UTC) to a zoned timestamp."""
+    return F.unix_micros(_col(later_utc)) - epoch_micros_ntz(wallclock)
