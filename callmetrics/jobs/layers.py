@@ -128,3 +128,45 @@ SELECT call_id, subscriber_id, tower_id, start_ts, duration_seconds, end_cause,
   sha256(concat_ws('||', call_id, subscriber_id, tower_id, start_ts, duration_seconds,
                    end_cause, direction, technology)) AS _row_hash
 FROM call_records"""
+
+CONCURRENCY_TIMELINE_SQL = "WITH " + GOLD_CTES + """,
+pts AS (SELECT tower_id, call_date, hour_of_day, start_time AS event_ts, 1 AS delta FROM gold_calls
+  UNION ALL SELECT tower_id, call_date, hour_of_day, end_ts, -1 FROM gold_calls),
+net AS (SELECT tower_id, call_date, hour_of_day, event_ts, sum(delta) AS net_change FROM pts GROUP BY ALL)
+SELECT *, sum(net_change) OVER (PARTITION BY tower_id, call_date, hour_of_day ORDER BY event_ts) AS in_progress
+FROM net"""
+
+# Brute force: the level at an instant is the number of calls with
+# start <= t < end; a period's peak is the largest level at its own start or
+# at any start inside it.
+_PERIOD_PEAKS = """
+periods AS (
+  SELECT DISTINCT tower_id, p FROM (
+    SELECT tower_id, date_trunc('{unit}', start_time) AS p FROM silver_calls
+    UNION ALL
+    SELECT tower_id, unnest(generate_series(date_trunc('{unit}', start_time),
+      date_trunc('{unit}', end_ts - INTERVAL 1 MICROSECOND), INTERVAL 1 {unit})) FROM silver_calls
+    WHERE end_ts > start_time)),
+inst AS (SELECT tower_id, p, p AS t FROM periods
+  UNION SELECT tower_id, date_trunc('{unit}', start_time), start_time FROM silver_calls),
+lvl AS (SELECT i.tower_id, i.p, i.t, count(c.start_time) AS level
+  FROM inst i LEFT JOIN silver_calls c ON c.tower_id = i.tower_id AND c.start_time <= i.t AND i.t < c.end_ts
+  GROUP BY ALL),
+pk AS (SELECT tower_id, p, max(level) AS peak FROM lvl GROUP BY ALL)"""
+
+CARRYOVER_PEAK_CONCURRENCY_SQL = "WITH " + SILVER_CTES + "," + _PERIOD_PEAKS.format(unit="hour") + """,
+car AS (SELECT pe.tower_id, pe.p,
+  (SELECT count(*) FROM silver_calls c WHERE c.tower_id = pe.tower_id AND c.start_time < pe.p AND c.end_ts > pe.p)
+    AS carried_in,
+  (SELECT count(*) FROM silver_calls c WHERE c.tower_id = pe.tower_id AND c.start_time >= pe.p
+     AND c.start_time < pe.p + INTERVAL 1 HOUR) AS started
+  FROM periods pe)
+SELECT pk.tower_id, CAST(pk.p AS DATE) AS call_date, CAST(hour(pk.p) AS INTEGER) AS hour_of_day,
+  pk.peak AS peak_in_progress, car.carried_in, car.started
+FROM pk JOIN car USING (tower_id, p)"""
+
+TOWER_DAILY_PEAK_CONCURRENCY_SQL = "WITH " + SILVER_CTES + "," + _PERIOD_PEAKS.format(unit="day") + """
+SELECT pk.tower_id, CAST(pk.p AS DATE) AS call_date, pk.peak AS peak_in_progress,
+  CASE WHEN pk.peak > 0 THEN (SELECT min(l.t) FROM lvl l WHERE l.tower_id = pk.tower_id AND l.p = pk.p
+    AND l.level = pk.peak) END AS first_peak_at
+FROM pk"""
