@@ -170,3 +170,8 @@ SELECT pk.tower_id, CAST(pk.p AS DATE) AS call_date, pk.peak AS peak_in_progress
   CASE WHEN pk.peak > 0 THEN (SELECT min(l.t) FROM lvl l WHERE l.tower_id = pk.tower_id AND l.p = pk.p
     AND l.level = pk.peak) END AS first_peak_at
 FROM pk"""
+
+BRONZE_SITES_HASH_SQL = """
+SELECT tower_id, site_name, city, district, capacity_channels, commissioned_on,
+  sha256(concat_ws('||', tower_id, site_name, city, district, capacity_channels, commissioned_on)) AS _row_hash
+FROM cell_sites"""
