@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetrics.jobs.layers import _silver, silver_calls
+from callmetrics.jobs.layers import silver_calls, silver_layer
 from callmetrics.jobs.refsql import SILVER_CTES
 from callmetrics.operators import audits, quality
 from callmetrics.session import bounded_broadcast
@@ -45,7 +45,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reject rows and distinct rejected calls per reason, with a total over all reasons."""
-    return audits.reject_summary(_silver(spark, base_dir).rejects())
+    return audits.reject_summary(silver_layer(spark, base_dir).rejects())
 
 
 DUPLICATE_CALL_AUDIT_SQL = """

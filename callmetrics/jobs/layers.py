@@ -18,19 +18,20 @@ from callmetrics.session import new_run_dir
 from callmetrics.sources.tables import read_call_records, read_cell_sites
 
 
-def _silver(spark: SparkSession, base_dir: str) -> layers.Silver:
+def silver_layer(spark: SparkSession, base_dir: str) -> layers.Silver:
+    """Silver sites and parsed survivors computed from the delivered tables (lazy)."""
     return layers.build_silver(read_call_records(spark, base_dir), read_cell_sites(spark, base_dir))
 
 
 def gold(spark: SparkSession, base_dir: str) -> DataFrame:
     """The gold table computed from the delivered tables (lazy)."""
-    s = _silver(spark, base_dir)
+    s = silver_layer(spark, base_dir)
     return layers.build_gold(s.calls, s.sites)
 
 
 def silver_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid silver calls computed from the delivered tables (lazy)."""
-    return _silver(spark, base_dir).calls
+    return silver_layer(spark, base_dir).calls
 
 
 def bronze_sites_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,12 +69,12 @@ def silver_calls_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per surviving call and failed validation rule."""
-    return _silver(spark, base_dir).rejects()
+    return silver_layer(spark, base_dir).rejects()
 
 
 def strict_reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reject log plus ``start_not_timestamp``, accounting for every survivor missing from silver."""
-    return _silver(spark, base_dir).rejects(strict=True)
+    return silver_layer(spark, base_dir).rejects(strict=True)
 
 
 def gold_tower_hour_build(spark: SparkSession, base_dir: str) -> DataFrame:
