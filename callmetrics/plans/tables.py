@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 NAMESPACE = "callmetrics"
 
@@ -34,13 +33,13 @@ def save_table(
 ) -> int:
     """Writes ``df`` as a new Parquet version of table ``name`` and returns its row count.
 
-    The row count is observed during the write, so no second pass is needed.
+    The count is read back from the written files' footers, so it checks
+    what actually landed without a second pass over the data.
     """
     spark = df.sparkSession
     ensure_namespace(spark, root, namespace)
     path = f"{root}/tables/{name}/v-{uuid.uuid4().hex[:12]}"
-    obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -49,7 +48,7 @@ def save_table(
     spark.catalog.createTable(fq, path=path, source="parquet", schema=df.schema)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {fq}")
-    return int(obs.get["rows"])
+    return spark.read.parquet(path).count()
 
 
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None,

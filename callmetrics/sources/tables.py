@@ -36,8 +36,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrived as fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then also run every step before the first shuffle alone.  A large
+    table has many splits and is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_call_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, "call_records"))
+    return spread(spark.read.parquet(table_path(base_dir, "call_records")))
 
 
 def read_cell_sites(spark: SparkSession, base_dir: str) -> DataFrame:
