@@ -52,9 +52,7 @@ def parse_wallclock(c: str | Column) -> Column:
     give NULL.
     """
     c = _col(c)
-    text = F.concat_ws(
-        " ", F.regexp_extract(c, WALLCLOCK_TEXT, 1), F.regexp_extract(c, WALLCLOCK_TEXT, 2)
-    )
+    text = F.regexp_replace(c, WALLCLOCK_TEXT, "$1 $2")
     return F.when(c.rlike(WALLCLOCK_TEXT), text.try_cast("timestamp_ntz"))
 
 

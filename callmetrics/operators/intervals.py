@@ -86,11 +86,27 @@ def peak_level(
     """Per group: ``peak`` = highest running level, ``first_peak_at`` = earliest instant at it.
 
     Also returns each column of ``sums`` summed over the group (a sum over
-    only NULLs stays NULL).
+    only NULLs stays NULL).  Inside a bucket the running level comes from a
+    window whose range frame includes every point of the same instant, so
+    points need no separate netting step.
     """
     sums = list(sums)
-    netted = net_points(points, keys, ts, delta, sums, bucket_seconds)
-    summaries = _with_level_before(_bucket_summaries(netted, keys, ts, sums), keys)
+    b = points.withColumn("_bucket", _bucket(ts, bucket_seconds)).repartition(*keys, "_bucket")
+    w = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(ts)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    leveled = b.withColumn("_run", F.sum(delta).over(w))
+    summaries = _with_level_before(
+        leveled.groupBy(*keys, "_bucket").agg(
+            F.sum(delta).alias("_bnet"),
+            F.max("_run").alias("_bmax"),
+            F.min_by(F.col(ts), F.struct(-F.col("_run"), F.col(ts))).alias("_bfirst"),
+            *[F.sum(c).alias(c) for c in sums],
+        ),
+        keys,
+    )
     high = F.col("_before") + F.col("_bmax")
     return summaries.groupBy(*keys).agg(
         F.max(high).cast("long").alias("peak"),

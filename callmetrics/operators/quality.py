@@ -72,7 +72,9 @@ def dedupe_first_landed(
     partitioning.  No validation happens first: an invalid first copy wins
     over a later valid one.
     """
-    order = [F.col(landed).asc(), F.col(source).asc()] + [F.col(c).asc_nulls_first() for c in columns]
+    order = [F.col(landed).asc(), F.col(source).asc()] + [
+        F.col(c).asc_nulls_first() for c in columns if c != key
+    ]
     return keep_first(calls, [key], order)
 
 

@@ -364,3 +364,17 @@ def drop_trend(gold: DataFrame) -> DataFrame:
         F.when(F.count_distinct("call_date") >= 2, F.regr_slope(F.col("drop_rate"), x)).alias("slope_per_day"),
         F.avg("drop_rate").alias("mean_rate"),
     )
+
+
+# Display order of the three reports: column, descending?, then tie-breakers.
+REPORT_ORDERS = {
+    "worst_hour_per_tower": [("worst_hour_pct", True), ("tower_id", False)],
+    "persistent_drop_watchlist": [("days_above_5_pct", True), ("tower_id", False)],
+    "drop_rate_by_peak_concurrency": [("peak_concurrent", False)],
+}
+
+
+def order_report(df: DataFrame, report: str) -> DataFrame:
+    """Sorts a report for display (NULL rates last); the rows themselves do not change."""
+    cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in REPORT_ORDERS[report]]
+    return df.orderBy(*cols)
