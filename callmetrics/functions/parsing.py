@@ -20,8 +20,8 @@ WALLCLOCK_TEXT = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
-# A calendar date written year-month-day with dash separators.
-YMD_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$"
+# A calendar date written year-month-day with dash separators, nothing else.
+YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Hours of day in each load band: weight 3 is the busy hours, weight 2 the
 # shoulder hours and weight 1 the night.
@@ -59,7 +59,7 @@ def parse_wallclock(c: str | Column) -> Column:
 def parse_ymd_date(c: str | Column) -> Column:
     """Text written ``YYYY-MM-DD`` to a date; other layouts and impossible dates give NULL."""
     c = _col(c)
-    return F.when(c.rlike(YMD_TEXT), F.trim(c).try_cast("date"))
+    return F.when(c.rlike(YMD_TEXT), c.try_cast("date"))
 
 
 def clean_code(c: str | Column) -> Column:

@@ -86,8 +86,8 @@ SITE_LIST_AUDIT_SQL = """
 WITH s AS (SELECT *,
   CASE WHEN regexp_matches(capacity_channels, '^ *[+-]?[0-9]+ *$')
        THEN TRY_CAST(trim(capacity_channels, ' ') AS INTEGER) END AS cap,
-  CASE WHEN regexp_matches(commissioned_on, '^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$')
-       THEN TRY_CAST(trim(commissioned_on, ' ') AS DATE) END AS d
+  CASE WHEN regexp_matches(commissioned_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+       THEN TRY_CAST(commissioned_on AS DATE) END AS d
   FROM cell_sites),
 g AS (SELECT tower_id, count(*) AS listings,
   count(DISTINCT (tower_id, site_name, city, district, capacity_channels, commissioned_on)) AS versions,

@@ -38,8 +38,8 @@ silver_sites AS (
     SELECT tower_id, site_name, city, district,
       CASE WHEN regexp_matches(capacity_channels, '^ *[+-]?[0-9]+ *$')
            THEN TRY_CAST(trim(capacity_channels, ' ') AS INTEGER) END AS capacity_channels,
-      CASE WHEN regexp_matches(commissioned_on, '^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$')
-           THEN TRY_CAST(trim(commissioned_on, ' ') AS DATE) END AS commissioned_on,
+      CASE WHEN regexp_matches(commissioned_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN TRY_CAST(commissioned_on AS DATE) END AS commissioned_on,
       commissioned_on AS date_text
     FROM cell_sites)
   QUALIFY row_number() OVER (PARTITION BY tower_id

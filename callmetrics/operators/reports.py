@@ -354,11 +354,14 @@ def capacity_breaches(gold: DataFrame) -> DataFrame:
 def drop_trend(gold: DataFrame) -> DataFrame:
     """Least-squares slope per day of each tower's daily drop rate, and its mean.
 
-    The slope does not depend on where day 0 is, so days are counted from
-    1970-01-01 and no global minimum date is needed.
+    The slope does not depend on where day 0 is, so days are counted from the
+    tower's own first rated day (small numbers, little rounding) and no
+    global minimum date is needed.
     """
     daily = daily_drop_rate(gold).where(F.col("drop_rate").isNotNull())
-    x = F.unix_date("call_date").cast("double")
+    first = F.min("call_date").over(Window.partitionBy("tower_id"))
+    daily = daily.withColumn("_x", F.datediff("call_date", first).cast("double"))
+    x = F.col("_x")
     return daily.groupBy("tower_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.when(F.count_distinct("call_date") >= 2, F.regr_slope(F.col("drop_rate"), x)).alias("slope_per_day"),
