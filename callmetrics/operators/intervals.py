@@ -1,9 +1,10 @@
 """Calls in progress over time, from half-open intervals ``[start, end)``.
 
 Each call contributes ``+1`` at its start and ``-1`` at its end.  Points that
-share an instant are netted first, so back-to-back calls do not overlap and
-a zero-length call never counts.  The number of calls in progress after an
-instant is the running sum of the netted points.
+share an instant count together (netted, or as peers in a range-framed
+window), so back-to-back calls do not overlap and a zero-length call never
+counts.  The number of calls in progress after an instant is the running sum
+of the points up to and including that instant.
 
 The running sum is computed in two levels so that no task ever holds a whole
 group (one busy site may carry a large share of all calls):
