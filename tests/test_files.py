@@ -117,3 +117,22 @@ def test_bronze_sites_keep_rows_and_hash(spark, odd_dir):
     cols = ["tower_id", "site_name", "city", "district", "capacity_channels", "commissioned_on", "_row_hash"]
     assert_same_rows(to_pandas(got.select(*cols)), want, cols)
     assert got.where(F.col("_source_file").isNull() | F.col("_ingested_at").isNull()).count() == 0
+
+
+def test_refresh_stops_at_first_failed_check(spark, small_dir, monkeypatch):
+    from callmetrics.plans import refresh
+    from callmetrics.plans.tables import CheckFailed
+    from callmetrics.sources.tables import read_cell_sites
+
+    real_save = refresh.save_table
+
+    def short_bronze(df, name, root, *args, **kwargs):
+        written = real_save(df, name, root, *args, **kwargs)
+        return written - 1 if name == "bronze_calls" else written
+
+    monkeypatch.setattr(refresh, "save_table", short_bronze)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    with pytest.raises(CheckFailed):
+        refresh.run_refresh(spark, read_call_records(spark, small_dir), read_cell_sites(spark, small_dir), root)
+    assert not os.path.exists(f"{root}/tables/silver_calls")
+    assert not os.path.exists(f"{root}/export")
