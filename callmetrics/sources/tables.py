@@ -36,19 +36,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spreads a scan that arrived as fewer splits than the cluster has cores.
 
     A small table stored as one Parquet row group is read by one task, which
-    would then also run every step before the first shuffle alone.  A large
-    table has many splits and is returned unchanged, with no extra shuffle.
+    would then also run every step before the first shuffle alone.  Hashing
+    on ``key`` (the column the first shuffle groups by) lets that shuffle be
+    the only one.  A large table has many splits and is returned unchanged,
+    keeping its map-side partial steps before the shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
 
 
 def read_call_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(base_dir, "call_records")))
+    return spread(spark.read.parquet(table_path(base_dir, "call_records")), key="call_id")
 
 
 def read_cell_sites(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 from callmetrics.jobs import layers as jobs
+from callmetrics.operators import quality
 from callmetrics.plans import layers
 from callmetrics.sources.tables import read_call_records, read_cell_sites
 from tests.conftest import assert_same_rows, to_pandas
@@ -21,7 +22,9 @@ def test_gold_plan_stays_on_the_jvm(spark, small_dir):
 
 
 def test_dedupe_limits_before_shuffling(spark, small_dir):
-    plan = _plan(jobs.call_dedupe_survivors(spark, small_dir))
+    # Shaped like a large input: many splits, so the scan is not spread first.
+    many_splits = spark.read.parquet(f"{small_dir}/call_records.parquet").repartition(32)
+    plan = _plan(quality.dedupe_first_landed(many_splits))
     lines = plan.split("\n")
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
     exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(call_id" in line]
