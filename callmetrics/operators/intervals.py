@@ -137,25 +137,30 @@ def level_series(
 
 
 def start_hour_points(calls: DataFrame, carry: bool = False) -> DataFrame:
-    """Two points per call, both kept under the call's start hour.
+    """Points of each call, all kept under the call's start hour.
 
-    Groups are ``tower_id, call_date, hour_of_day`` of ``start_time``.  With
-    ``carry`` the start point also carries ``_calls`` (1), ``_drops``
+    Groups are ``tower_id, call_date, hour_of_day`` of ``start_time``.  A
+    call of positive length gives ``+1`` at its start and ``-1`` at its end;
+    a zero-length call, which can never change the level, gives a single
+    ``0`` point at its start (its instant still appears in a time line).
+    With ``carry`` the start point also carries ``_calls`` (1), ``_drops``
     (``is_dropped``) and ``_secs`` (``duration_int``) so the hourly counts
     come out of the same pass; the end point carries NULLs.
     """
     nul_i = F.lit(None).cast("int")
-    start = [F.col("start_time").alias("event_ts"), F.lit(1).alias("delta")]
+    positive = F.col("end_ts") > F.col("start_time")
+    start = [F.col("start_time").alias("event_ts"), F.when(positive, 1).otherwise(0).alias("delta")]
     end = [F.col("end_ts").alias("event_ts"), F.lit(-1).alias("delta")]
     if carry:
         start += [F.lit(1).alias("_calls"), F.col("is_dropped").alias("_drops"),
                   F.col("duration_int").cast("long").alias("_secs")]
         end += [F.lit(0).alias("_calls"), nul_i.alias("_drops"), F.lit(None).cast("long").alias("_secs")]
+    both = F.array(F.struct(*start), F.struct(*end))
     return calls.select(
         "tower_id",
         F.to_date("start_time").alias("call_date"),
         F.hour("start_time").alias("hour_of_day"),
-        F.inline(F.array(F.struct(*start), F.struct(*end))),
+        F.inline(F.when(positive, both).otherwise(F.slice(both, 1, 1))),
     )
 
 
