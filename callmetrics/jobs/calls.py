@@ -103,12 +103,3 @@ SORTED_DURATIONS_SQL = _on_silver("""s AS (SELECT tower_id, list(duration_int OR
   FROM silver_calls GROUP BY ALL)
 SELECT * FROM s""")
 
-# Exact nearest-rank quantiles: the duration at position ceil(q * n) of the
-# site's sorted durations.
-NEAREST_RANK_QUANTILES_SQL = _on_silver("""s AS (SELECT tower_id, count(*) AS calls,
-  list(duration_int ORDER BY duration_int) AS d FROM silver_calls GROUP BY ALL)
-SELECT tower_id, calls,
-  CAST(d[CAST(ceil(0.5 * calls) AS BIGINT)] AS INTEGER) AS p50,
-  CAST(d[CAST(ceil(0.9 * calls) AS BIGINT)] AS INTEGER) AS p90,
-  CAST(d[CAST(ceil(0.99 * calls) AS BIGINT)] AS INTEGER) AS p99
-FROM s""")
