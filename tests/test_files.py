@@ -136,3 +136,22 @@ def test_refresh_stops_at_first_failed_check(spark, small_dir, monkeypatch):
         refresh.run_refresh(spark, read_call_records(spark, small_dir), read_cell_sites(spark, small_dir), root)
     assert not os.path.exists(f"{root}/tables/silver_calls")
     assert not os.path.exists(f"{root}/export")
+
+
+def test_typed_load_reads_gzip_and_ignores_other_files(spark):
+    import gzip
+
+    d = tempfile.mkdtemp(prefix="typed-gz-")
+    header = ",".join(f.name for f in GOLD_SCHEMA.fields)
+    row = "T1,Site,City,D1,8,2026-03-02,1,4,1,0.25,2,0.25,30.0"
+    with gzip.open(f"{d}/a.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write(header + "\n" + row + "\n")
+    with open(f"{d}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + row.replace("T1", "T2") + "\n")
+    with open(f"{d}/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("not a data file\n")
+    got = sorted(r.tower_id for r in io.read_typed_csv(spark, d, GOLD_SCHEMA).collect())
+    assert got == ["T1", "T2"]
+    root = tempfile.mkdtemp(prefix="wh-gz-")
+    assert io.load_new_files(spark, d, f"{root}/t", GOLD_SCHEMA, f"{root}/cp") == 2
+    assert io.load_new_files(spark, d, f"{root}/t", GOLD_SCHEMA, f"{root}/cp") == 0
