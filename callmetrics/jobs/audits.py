@@ -43,6 +43,11 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.late_arrivals(silver_calls(spark, base_dir))
 
 
+def file_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered call file: lines, calls it decided, valid and rejected calls, reject rate."""
+    return audits.file_quality(read_call_records(spark, base_dir), silver_layer(spark, base_dir).typed)
+
+
 def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reject rows and distinct rejected calls per reason, with a total over all reasons."""
     return audits.reject_summary(silver_layer(spark, base_dir).rejects())
@@ -113,3 +118,14 @@ SELECT reason, count(*) AS reject_rows,
 FROM rej GROUP BY reason
 UNION ALL
 SELECT 'ANY', count(*), count(DISTINCT call_id) + max(CASE WHEN call_id IS NULL THEN 1 ELSE 0 END) FROM rej"""
+
+FILE_QUALITY_REPORT_SQL = "WITH " + SILVER_CTES + """,
+d AS (SELECT source_file, count(*) AS first_copies,
+    count_if(known AND duration_int BETWEEN 0 AND 7200 AND start_time IS NOT NULL) AS valid_calls,
+    count_if(duration_int IS NULL OR NOT known OR duration_int < 0 OR duration_int > 7200) AS rejected_calls
+  FROM typed GROUP BY ALL),
+l AS (SELECT source_file, count(*) AS lines FROM call_records GROUP BY ALL)
+SELECT l.source_file, l.lines, coalesce(d.first_copies, 0) AS first_copies,
+  coalesce(d.valid_calls, 0) AS valid_calls, coalesce(d.rejected_calls, 0) AS rejected_calls,
+  coalesce(d.rejected_calls, 0) / nullif(coalesce(d.first_copies, 0), 0) AS reject_rate
+FROM l LEFT JOIN d USING (source_file)"""

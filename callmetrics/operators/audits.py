@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmetrics.functions import parse_int32, parse_wallclock, parse_ymd_date, unix_micros_delay
+from callmetrics.functions import parse_int32, parse_wallclock, parse_ymd_date, ratio, unix_micros_delay
 from callmetrics.sources.tables import CALL_COLUMNS, SITE_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -141,3 +141,32 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
         "reject_rows",
         "distinct_calls",
     )
+
+
+def file_quality(call_records: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per delivered call file: lines, calls it decided, how many were valid and how many rejected.
+
+    ``typed`` is the parsed survivors with the ``_known`` site flag (each
+    call is decided by the file of its first landed copy).  ``rejected``
+    counts survivors failing any of the three logged rules; a survivor whose
+    only fault is an unreadable start is neither valid nor rejected.
+    """
+    dur_ok = F.col("duration_int").between(0, 7200)
+    valid = F.col("_known") & dur_ok & F.col("start_time").isNotNull()
+    rejected = F.col("duration_int").isNull() | ~F.col("_known") | ~dur_ok
+    decided = typed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("first_copies"),
+        F.count_if(valid).cast("long").alias("valid_calls"),
+        F.count_if(rejected).cast("long").alias("rejected_calls"),
+    )
+    lines = call_records.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    out = lines.join(decided, on="source_file", how="left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "source_file",
+        "lines",
+        F.coalesce("first_copies", zero).alias("first_copies"),
+        F.coalesce("valid_calls", zero).alias("valid_calls"),
+        F.coalesce("rejected_calls", zero).alias("rejected_calls"),
+        ratio(F.coalesce("rejected_calls", zero), F.coalesce("first_copies", zero)).alias("reject_rate"),
+    )

@@ -17,6 +17,7 @@ CASES = [
     (audits.site_list_audit, audits.SITE_LIST_AUDIT_SQL),
     (audits.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     (audits.reject_reason_summary, audits.REJECT_REASON_SUMMARY_SQL),
+    (audits.file_quality_report, audits.FILE_QUALITY_REPORT_SQL),
     (calls.subscriber_drop_experience, calls.SUBSCRIBER_DROP_EXPERIENCE_SQL),
     (calls.repeated_drop_subscribers, calls.REPEATED_DROP_SUBSCRIBERS_SQL),
     (calls.top_subscribers_by_calls, calls.TOP_SUBSCRIBERS_BY_CALLS_SQL),
