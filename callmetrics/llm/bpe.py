@@ -27,10 +27,10 @@ from callmetrics.llm.common import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Where the rank files' vocabularies divide a text."""
 
-CACHED_WORDS, CACHED_PIECES = 600_000, 150_000
+CACHED_WORDS, CACHED_PIECES = 200_000, 60_000
 """Encoded words, and matches of the split pattern, that a Python worker remembers before it starts anew."""
 
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 150_000
 """Pairs of tokens for which a Python worker remembers whether they can stand side by side."""
 
 
