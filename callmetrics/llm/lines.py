@@ -22,6 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmetrics.llm.common import saved, table
+from callmetrics.session import bounded_broadcast
+
+RANKS_TO_BROADCAST = 500_000
+"""Rows of three numbers that every executor may hold; beyond it the joins shuffle."""
 
 
 def _line_ids(text: Column) -> Column:
@@ -51,7 +55,8 @@ def _ranks(positions: DataFrame, first: str, second: str, name: str) -> DataFram
     """Rank, in sort order, of every pair (first, second) that occurs more than once."""
     pairs = positions.groupBy(F.col(first).alias("p1"), F.col(second).alias("p2")).count().where("count > 1 AND p2 IS NOT NULL")
     # The id grows along the sorted partitions, so it keeps the order.
-    return saved(pairs.select("p1", "p2").orderBy("p1", "p2").withColumn(name, F.monotonically_increasing_id()), "ranks")
+    ranks = saved(pairs.select("p1", "p2").orderBy("p1", "p2").withColumn(name, F.monotonically_increasing_id()), "ranks")
+    return bounded_broadcast(ranks, RANKS_TO_BROADCAST)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +142,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50, id: str = "doc_i
 
 
 def _shortened(docs: DataFrame, min_words: int, id: str, text: str) -> DataFrame:
-    found = saved(repeated_lines(docs, min_words, id, text), "deleted")
+    found = bounded_broadcast(saved(repeated_lines(docs, min_words, id, text), "deleted"))  # else all texts move
     match = docs[id].eqNullSafe(found["id"]) & (F.xxhash64(docs[text]) == found["text_hash"])
     lines = F.split(docs[text], "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["lines"])

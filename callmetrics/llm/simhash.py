@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.llm.common import connected_components, saved, table
+from callmetrics.session import bounded_broadcast
 
 SEGMENTS = 8
 WIDTH = 64 // SEGMENTS
@@ -128,15 +129,13 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3,
     The smallest id stays (a null id only where a group has no other).  Of
     rows that agree in id and text one stays.
     """
-    found = near_copies(docs, shingle, max_distance, id, text)
-    best = found.groupBy("component").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("first"), F.count("*").alias("rows")
-    )
-    kept = saved(best.select("first.id", "first.text_hash", "rows"), "kept")
-    match = docs[id].eqNullSafe(kept["id"]) & (F.xxhash64(docs[text]) == kept["text_hash"])
-    out = docs.join(kept, match, "left_semi")
-    again = found.groupBy("id", "text_hash").count().where("count > 1")
-    return out if again.isEmpty() else out.dropDuplicates([id, text])
+    found = near_copies(docs, shingle, max_distance, id, text).select("component", F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash").alias("row"))
+    found = saved(found.groupBy("component", "row").agg(F.count("*").alias("rows")), "near-copies")
+    first = found.groupBy("component").agg(F.min("row").alias("first"), F.count("*").alias("members")).where("members > 1")
+    dropped = bounded_broadcast(saved(found.join(first, "component").where("row <> first").select("row.id", "row.text_hash"), "dropped"))
+    match = docs[id].eqNullSafe(dropped["id"]) & (F.xxhash64(docs[text]) == dropped["text_hash"])
+    out = docs.join(dropped, match, "left_anti")
+    return out if found.where("rows > 1").isEmpty() else out.dropDuplicates([id, text])
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
