@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number with optional surrounding spaces and an optional sign.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # A wall-clock time: date, space or T, time, optional fraction, optional
 # zone offset (which is ignored).
 WALLCLOCK_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 # A calendar date written year-month-day with dash separators, nothing else.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Hours of day in each load band: weight 3 is the busy hours, weight 2 the
 # shoulder hours and weight 1 the night.

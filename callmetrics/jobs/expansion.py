@@ -41,10 +41,10 @@ def call_defect_injection(spark: SparkSession, base_dir: str) -> DataFrame:
     return expand.inject_defects(numbered).select(*CALL_COLUMNS)
 
 
-def scaled_call_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Synthetic call lines planned from the site list over the period, defects planted."""
+def scaled_call_traffic(spark: SparkSession, base_dir: str, volume: int = 1) -> DataFrame:
+    """Synthetic call lines, ``volume`` times those planned from the site list over the period, defects planted."""
     sites = quality.conform_sites(read_cell_sites(spark, base_dir))
-    return expand.scaled_traffic(sites, PERIOD_FIRST_DAY, PERIOD_LAST_DAY)
+    return expand.scaled_traffic(sites, PERIOD_FIRST_DAY, PERIOD_LAST_DAY, volume)
 
 
 GLOBAL_CALL_ORDINAL_SQL = """

@@ -136,10 +136,12 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
         .alias("distinct_calls"),
         F.grouping("reason").alias("_total"),
     )
-    return g.select(
-        F.when(F.col("_total") == 1, F.lit("ANY")).otherwise(F.col("reason")).alias("reason"),
-        "reject_rows",
-        "distinct_calls",
+    g = g.withColumn("reason", F.when(F.col("_total") == 1, F.lit("ANY")).otherwise(F.col("reason")))
+    total = rejects.sparkSession.range(1).select(F.lit("ANY").alias("reason"))  # also where nothing was rejected
+    return g.join(total, "reason", "full").select(
+        "reason",
+        F.coalesce("reject_rows", F.lit(0).cast("long")).alias("reject_rows"),
+        F.coalesce("distinct_calls", F.lit(0).cast("long")).alias("distinct_calls"),
     )
 
 

@@ -212,3 +212,17 @@ def test_sweep_equals_brute_force(spark, calls, width):
     assert got == _brute_peak([(s, s + d) for s, d in calls])
     fused = metrics.tower_hour_metrics(df, bucket_seconds=width).first()
     assert (fused.calls, fused.peak_concurrent) == (len(calls), got)
+
+
+def test_numbers_and_dates_before_a_line_break_do_not_parse(spark):
+    from callmetrics.functions import parsing
+
+    row = spark.createDataFrame([("30\n", "2026-03-02 10:00:00\n")], "n string, t string")
+    assert row.select(parsing.parse_int32("n"), parsing.parse_wallclock("t")).first() == (None, None)
+
+
+def test_reject_summary_without_rejects(spark):
+    from callmetrics.operators import audits
+
+    none = spark.createDataFrame([], "call_id string, reason string")
+    assert audits.reject_summary(none).collect() == [("ANY", 0, 0)]
