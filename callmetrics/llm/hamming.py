@@ -62,7 +62,8 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             lambda a, b: a & b,
             [F.bit_count(_segment(differing, s)) >= F.lit(radius) + (F.lit(s) < F.col("s")).cast("int") for s in range(SEGMENTS)],
         )
-        met = probes.join(segments, ["s", "part"]).where(nearest_segment)
+        # Spark takes the probes for as few as the queries they come from, and would broadcast them.
+        met = probes.join(segments.hint("merge"), ["s", "part"]).where(nearest_segment)
         met = met.select("code", F.bit_count(differing).alias("distance"), F.explode("ids").alias("id"))
         if best is not None:
             met = met.union(best.join(open_queries, "code", "left_semi"))
