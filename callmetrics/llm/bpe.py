@@ -219,6 +219,26 @@ def _tokens(rank_file: bytes) -> pa.Array:
     return pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
 
 
+def _encode(rank_file: bytes, pattern: str, texts: pa.Array) -> pa.Array:
+    encoder = _encoder(rank_file, pattern)
+    ids = [encoder.encode(text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+
+
+def _decode(rank_file: bytes, lists: pa.Array) -> pa.Array:
+    flat = _tokens(rank_file).take(lists.flatten().cast(pa.int32()))
+    if flat.null_count:
+        raise ValueError("token id outside the vocabulary")
+    sizes = np.fromiter((len(x) if x.is_valid else 0 for x in lists), dtype=np.int64, count=len(lists))
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    _, offsets, data = flat.buffers()
+    # The taken tokens lie one after another: the texts are spans of that buffer.
+    at = np.frombuffer(offsets, dtype=np.int32)[: len(flat) + 1][ends] if len(flat) else np.zeros(len(ends), np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(at.astype(np.int32)), data or pa.py_buffer(b"")])
+    return pa.compute.if_else(lists.is_valid(), texts, None)
+
+
 class Codec:
     """Encodes text columns to token ids and decodes them, by a rank file.
 
@@ -237,10 +257,7 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            encoder = _encoder(file.value, pattern)
-            ids = [encoder.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+            return _encode(file.value, pattern, texts)
 
         # Said to vary so that Spark doesn't encode once more for each use of the ids.
         return bpe_encode.asNondeterministic()(text)
@@ -251,20 +268,25 @@ class Codec:
 
         @F.arrow_udf("binary")
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            vocabulary = _tokens(file.value)
-            flat = vocabulary.take(lists.flatten().cast(pa.int32()))
-            if flat.null_count:
-                raise ValueError("token id outside the vocabulary")
-            sizes = np.fromiter((len(x) if x.is_valid else 0 for x in lists), dtype=np.int64, count=len(lists))
-            ends = np.concatenate(([0], np.cumsum(sizes)))
-            _, offsets, data = flat.buffers()
-            # The taken tokens lie one after another: the texts are spans of that buffer.
-            at = np.frombuffer(offsets, dtype=np.int32)[: len(flat) + 1][ends] if len(flat) else np.zeros(len(ends), np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(at.astype(np.int32)), data or pa.py_buffer(b"")])
-            return pa.compute.if_else(lists.is_valid(), texts, None)
+            return _decode(file.value, lists)
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``struct<ids, decoded>``: token ids and the bytes decoded from them.
+
+        Both steps share a Python worker; as two columns they would take two
+        workers for each task, each with its own vocabulary.
+        """
+        file, pattern = self._file, self._pattern
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = _encode(file.value, pattern, texts)
+            return pa.StructArray.from_arrays([ids, _decode(file.value, ids)], ["ids", "decoded"])
+
+        return bpe_round_trip.asNondeterministic()(text)
+
 
 def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -272,8 +294,7 @@ def default_rank_file() -> str:
 
 def digests(docs: DataFrame, codec: Codec) -> DataFrame:
     """Per document: number of tokens, SHA-256 of the ids (decimal, joined by commas) and of the decoded bytes."""
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded")).select(
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
