@@ -7,6 +7,8 @@ and return the table as written.  The others are lazy.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from callmetrics.plans.tables import check_equal, read_table, save_table
 from callmetrics.session import new_run_dir
 from callmetrics.sources.tables import read_call_records, read_cell_sites
 
+log = logging.getLogger(__name__)
+
 
 def silver_layer(spark: SparkSession, base_dir: str) -> layers.Silver:
     """Silver sites and parsed survivors computed from the delivered tables (lazy)."""
@@ -29,6 +33,12 @@ def gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return layers.build_gold(s.calls, s.sites)
 
 
+def call_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold without peak concurrency and utilisation, computed from the delivered tables (lazy)."""
+    s = silver_layer(spark, base_dir)
+    return metrics.tower_hour_counts(s.calls, s.sites)
+
+
 def silver_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid silver calls computed from the delivered tables (lazy)."""
     return silver_layer(spark, base_dir).calls
@@ -58,28 +68,47 @@ def call_dedupe_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_sites_conform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed site list, one row per tower."""
-    return quality.conform_sites(read_cell_sites(spark, base_dir))
+    """Replaces ``silver_sites``: the typed site list, one row per tower.  Towers listed more than once are logged."""
+    sites = read_cell_sites(spark, base_dir)
+    repeated = sites.groupBy("tower_id").count().where("count > 1")
+    if n := repeated.count():
+        some = ", ".join(str(r.tower_id) for r in repeated.orderBy("tower_id").limit(20).collect())
+        log.warning("site list: %d tower ids are listed more than once, first of all %s", n, some)
+    expected = sites.select("tower_id").distinct().count()
+    save_table(quality.conform_sites(sites), "silver_sites", new_run_dir(spark, "silver-sites"), expected=expected)
+    return read_table(spark, "silver_sites")
 
 
 def silver_calls_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deduplicated, typed, valid calls with end time and drop flag."""
-    return silver_calls(spark, base_dir)
+    """Replaces ``silver_calls``, the deduplicated, typed, valid calls, and in the same run ``silver_rejects``."""
+    layers.save_silver(silver_layer(spark, base_dir), new_run_dir(spark, "silver-calls"))
+    return read_table(spark, "silver_calls")
 
 
 def silver_reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per surviving call and failed validation rule."""
-    return silver_layer(spark, base_dir).rejects()
+    """Replaces ``silver_rejects``: one row per surviving call and failed validation rule."""
+    save_table(silver_layer(spark, base_dir).rejects(), "silver_rejects", new_run_dir(spark, "silver-rejects"))
+    return read_table(spark, "silver_rejects")
 
 
 def strict_reject_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reject log plus ``start_not_timestamp``, accounting for every survivor missing from silver."""
-    return silver_layer(spark, base_dir).rejects(strict=True)
+    """Replaces ``silver_rejects`` by the log with ``start_not_timestamp``, which accounts for every survivor missing from silver."""
+    rejects = silver_layer(spark, base_dir).rejects(strict=True)
+    save_table(rejects, "silver_rejects", new_run_dir(spark, "silver-rejects"))
+    return read_table(spark, "silver_rejects")
 
 
 def gold_tower_hour_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per site, date and start hour: volume, drops, mean duration, peak concurrency, utilisation."""
-    return gold(spark, base_dir)
+    """Replaces ``gold_tower_hour``: per site, date and start hour volume, drops, mean duration, peak concurrency, utilisation.
+
+    Silver is replaced first; the calls summed over gold must equal its rows.
+    """
+    calls = silver_calls_build(spark, base_dir)
+    written = layers.build_gold(calls, silver_layer(spark, base_dir).sites)
+    save_table(written, "gold_tower_hour", new_run_dir(spark, "gold"))
+    table = read_table(spark, "gold_tower_hour")
+    check_equal("calls in gold_tower_hour", table.agg(F.sum("calls")).first()[0] or 0, calls.count())
+    return table
 
 
 def hourly_call_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,19 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetrics.jobs.layers import gold
+from callmetrics.jobs.layers import call_counts, gold
 from callmetrics.jobs.refsql import GOLD_CTES, pct
 from callmetrics.operators import reports
 
 
 def worst_hour_per_tower(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 1: each tower's worst hour of day beside the tower's overall rate."""
-    return reports.worst_hour_per_tower(gold(spark, base_dir))
+    return reports.worst_hour_per_tower(call_counts(spark, base_dir))
 
 
 def persistent_drop_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 2: towers above 5% drops on more than 10 days."""
-    return reports.watchlist(gold(spark, base_dir))
+    return reports.watchlist(call_counts(spark, base_dir))
 
 
 def drop_rate_by_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_rate_by_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFra
 
 def overall_drop_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row totals: rows, calls, drops and the overall rate."""
-    return reports.overall_totals(gold(spark, base_dir))
+    return reports.overall_totals(call_counts(spark, base_dir))
 
 
 def dashboard_scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,37 +39,37 @@ def dashboard_scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def data_coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage of the whole gold table."""
-    return reports.data_coverage(gold(spark, base_dir))
+    return reports.data_coverage(call_counts(spark, base_dir))
 
 
 def city_choices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cities a user may pick."""
-    return reports.city_options(gold(spark, base_dir))
+    return reports.city_options(call_counts(spark, base_dir))
 
 
 def tower_choices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Towers a user may pick within the default cities."""
-    return reports.tower_options(gold(spark, base_dir))
+    return reports.tower_options(call_counts(spark, base_dir))
 
 
 def tower_drop_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calls, drops and rate per tower and city in scope."""
-    return reports.tower_ranking(reports.scope(gold(spark, base_dir)))
+    return reports.tower_ranking(reports.scope(call_counts(spark, base_dir)))
 
 
 def top_drop_rate_towers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twelve towers with the highest rate in scope."""
-    return reports.top_towers(reports.scope(gold(spark, base_dir)))
+    return reports.top_towers(reports.scope(call_counts(spark, base_dir)))
 
 
 def hourly_drop_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop rate by hour of day in scope."""
-    return reports.hourly_profile(reports.scope(gold(spark, base_dir)))
+    return reports.hourly_profile(reports.scope(call_counts(spark, base_dir)))
 
 
 def daily_tower_drop_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calls, drops and rate per tower and day."""
-    return reports.daily_drop_rate(gold(spark, base_dir))
+    return reports.daily_drop_rate(call_counts(spark, base_dir))
 
 
 def gold_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,17 +84,17 @@ def scoped_gold_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tower_hour_of_day_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tower and hour of day with the hour's and the tower's rates."""
-    return reports.tower_hour_of_day_rates(gold(spark, base_dir))
+    return reports.tower_hour_of_day_rates(call_counts(spark, base_dir))
 
 
 def city_hour_drop_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop rate per city and hour of day."""
-    return reports.city_hour_matrix(gold(spark, base_dir))
+    return reports.city_hour_matrix(call_counts(spark, base_dir))
 
 
 def drop_rate_by_city_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Towers, calls, drops and rate per city and district."""
-    return reports.city_district_rates(gold(spark, base_dir))
+    return reports.city_district_rates(call_counts(spark, base_dir))
 
 
 def utilisation_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,22 +104,22 @@ def utilisation_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consecutive_bad_day_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Longest streak of consecutive days above 5% per tower."""
-    return reports.bad_day_runs(gold(spark, base_dir))
+    return reports.bad_day_runs(call_counts(spark, base_dir))
 
 
 def tower_hour_drop_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tower-hours far above the tower's usual rate for that hour of day."""
-    return reports.drop_anomalies(gold(spark, base_dir))
+    return reports.drop_anomalies(call_counts(spark, base_dir))
 
 
 def week_over_week_drop_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly rate per tower and its change from the previous week."""
-    return reports.week_over_week(gold(spark, base_dir))
+    return reports.week_over_week(call_counts(spark, base_dir))
 
 
 def busiest_hour_per_tower(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each tower's busiest hour of day and its share of the tower's calls."""
-    return reports.busiest_hour(gold(spark, base_dir))
+    return reports.busiest_hour(call_counts(spark, base_dir))
 
 
 def capacity_breach_hours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def capacity_breach_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tower_drop_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares slope of each tower's daily drop rate."""
-    return reports.drop_trend(gold(spark, base_dir))
+    return reports.drop_trend(call_counts(spark, base_dir))
 
 
 def _on_gold(select: str) -> str:

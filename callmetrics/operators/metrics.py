@@ -85,6 +85,17 @@ def enrich(metrics: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def tower_hour_counts(calls: DataFrame, sites: DataFrame) -> DataFrame:
+    """The gold table without peak concurrency and utilisation.
+
+    Reports on volumes and drop rates need no more, and are spared the sweep
+    over all starts and ends: calls are summed up before they are shuffled.
+    """
+    rate = ratio(F.col("dropped_calls"), F.col("calls"))
+    full = hourly_stats(calls).join(sites, on="tower_id", how="left").withColumn("drop_rate", rate)
+    return full.select(*[c for c in GOLD_COLUMNS if c not in ("peak_concurrent", "utilisation")])
+
+
 def gold_tower_hour(calls: DataFrame, sites: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The gold table: one row per site, date and start hour that has a valid call."""
     return enrich(tower_hour_metrics(calls, bucket_seconds), sites)

@@ -1,17 +1,20 @@
 """Bronze, silver and gold built from the delivered tables.
 
 Each builder is lazy: it returns DataFrames and runs nothing except the small
-row-count check that decides whether the site list is broadcast.
+row-count check that decides whether the site list is broadcast.  Only
+``save_silver`` writes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmetrics.operators import ingest, metrics, quality
+from callmetrics.plans.tables import save_table
 from callmetrics.session import BROADCAST_MAX_ROWS, fits_broadcast
 from callmetrics.sources.tables import CALL_COLUMNS, SITE_COLUMNS
 
@@ -57,15 +60,16 @@ def build_silver(
     return Silver(sites=sites, typed=quality.typed_survivors(call_records, keys))
 
 
-def silver_calls(call_records: DataFrame, cell_sites: DataFrame) -> DataFrame:
-    return build_silver(call_records, cell_sites).calls
+def save_silver(silver: Silver, root: str) -> tuple[int, int]:
+    """Replaces ``silver_calls`` and ``silver_rejects`` from one pass over the calls; returns their row counts."""
+    typed = silver.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        calls = save_table(quality.valid_calls(typed), "silver_calls", root)
+        return calls, save_table(quality.reject_log(typed), "silver_rejects", root)
+    finally:
+        typed.unpersist()
 
 
 def build_gold(calls: DataFrame, sites: DataFrame) -> DataFrame:
     """Gold from silver calls and conformed sites (pass ``sites`` broadcast if it is small)."""
     return metrics.gold_tower_hour(calls, sites)
-
-
-def gold_from_raw(call_records: DataFrame, cell_sites: DataFrame) -> DataFrame:
-    s = build_silver(call_records, cell_sites)
-    return build_gold(s.calls, s.sites)

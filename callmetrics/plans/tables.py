@@ -30,11 +30,13 @@ def save_table(
     root: str,
     namespace: str = NAMESPACE,
     partition_by: list[str] | None = None,
+    expected: int | None = None,
 ) -> int:
     """Writes ``df`` as a new Parquet version of table ``name`` and returns its row count.
 
     The count is read back from the written files' footers, so it checks
-    what actually landed without a second pass over the data.
+    what actually landed without a second pass over the data.  If it differs
+    from ``expected`` the name stays with the version before.
     """
     spark = df.sparkSession
     ensure_namespace(spark, root, namespace)
@@ -43,12 +45,15 @@ def save_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    written = spark.read.parquet(path).count()
+    if expected is not None:
+        check_equal(name, written, expected)
     fq = table_name(name, namespace)
     spark.sql(f"DROP TABLE IF EXISTS {fq}")
     spark.catalog.createTable(fq, path=path, source="parquet", schema=df.schema)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {fq}")
-    return spark.read.parquet(path).count()
+    return written
 
 
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None,

@@ -51,6 +51,15 @@ def test_gold_export_is_one_file(spark, small_dir):
     assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
 
 
+def test_export_keeps_empty_texts_the_word_null_and_line_breaks(spark):
+    # Made-up site names for the test.
+    rows = [("a", "NULL", 1), ("b", "", None), ("c", "two\nlines", 3), ("d", None, 4), ("e", ' q"u,o ', 5)]
+    df = spark.createDataFrame(rows, "tower_id string, site_name string, capacity_channels int")
+    out = tempfile.mkdtemp(prefix="export-") + "/sites"
+    io.export_csv(df, out)
+    assert sorted(map(tuple, io.read_export(spark, out, df.schema).collect())) == rows
+
+
 def test_warehouse_load_is_load_once_and_typed(spark, small_dir):
     got = files.gold_warehouse_load(spark, small_dir)
     assert [(f.name, f.dataType) for f in got.schema.fields] == [(f.name, f.dataType) for f in GOLD_SCHEMA.fields]
