@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmetrics.jobs.layers import silver_calls, silver_layer
 from callmetrics.jobs.refsql import SILVER_CTES
-from callmetrics.operators import audits, quality
-from callmetrics.session import bounded_broadcast
+from callmetrics.operators import audits, quality, revisions
+from callmetrics.session import fits_broadcast
 from callmetrics.sources.tables import read_call_records, read_cell_sites, read_landed_files
 
 
@@ -28,9 +29,7 @@ def manifest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_tower_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site ids in deduplicated calls that match no listed site, with a likely intended site."""
-    sites = read_cell_sites(spark, base_dir)
-    survivors = quality.dedupe_first_landed(read_call_records(spark, base_dir))
-    return audits.orphan_towers(survivors, sites, bounded_broadcast(quality.site_keys(sites)))
+    return audits.orphan_towers(silver_layer(spark, base_dir).typed, read_cell_sites(spark, base_dir))
 
 
 def site_list_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,6 +52,20 @@ def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.reject_summary(silver_layer(spark, base_dir).rejects())
 
 
+def correction_impact_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tower-days whose figures would change if the latest copy of each call counted instead of the first."""
+    sites = read_cell_sites(spark, base_dir)
+    keys, small = quality.site_keys(sites), fits_broadcast(sites)
+    return revisions.correction_impact(
+        read_call_records(spark, base_dir), F.broadcast(keys) if small else keys, spread=not small
+    )
+
+
+def daily_figure_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's calls and drop rate as first published by the morning refresh, and after all late calls."""
+    return revisions.restatements(silver_calls(spark, base_dir))
+
+
 DUPLICATE_CALL_AUDIT_SQL = """
 SELECT call_id, count(*) AS copies,
   count(DISTINCT (call_id, subscriber_id, tower_id, start_ts, duration_seconds, end_cause, direction,
@@ -129,3 +142,35 @@ SELECT l.source_file, l.lines, coalesce(d.first_copies, 0) AS first_copies,
   coalesce(d.valid_calls, 0) AS valid_calls, coalesce(d.rejected_calls, 0) AS rejected_calls,
   coalesce(d.rejected_calls, 0) / nullif(coalesce(d.first_copies, 0), 0) AS reject_rate
 FROM l LEFT JOIN d USING (source_file)"""
+
+
+# The silver rules over lines with a call id, and again with the latest copy of each call in place of the first.
+_FIRST_COPIES = SILVER_CTES.replace("FROM call_records)", "FROM call_records WHERE call_id IS NOT NULL)")
+_LAST_COPIES = (
+    _FIRST_COPIES[: _FIRST_COPIES.index("silver_sites AS")]
+    .replace("survivors AS", "last_survivors AS")
+    .replace("FROM survivors", "FROM last_survivors")
+    .replace("typed AS", "last_typed AS")
+    .replace("ORDER BY landed_at,", "ORDER BY landed_at DESC,")
+)
+CORRECTION_IMPACT_REPORT_SQL = "WITH " + _FIRST_COPIES + "," + _LAST_COPIES + """
+f AS (SELECT tower_id, CAST(start_time AS DATE) AS call_date, count(*) AS calls, count_if(end_cause_clean = 'DROPPED') AS drops,
+  sum(duration_int) AS talk FROM typed WHERE known AND duration_int BETWEEN 0 AND 7200 AND start_time IS NOT NULL GROUP BY ALL),
+l AS (SELECT tower_id, CAST(start_time AS DATE) AS call_date, count(*) AS calls, count_if(end_cause_clean = 'DROPPED') AS drops,
+  sum(duration_int) AS talk FROM last_typed WHERE known AND duration_int BETWEEN 0 AND 7200 AND start_time IS NOT NULL GROUP BY ALL),
+b AS (SELECT tower_id, call_date, coalesce(f.calls, 0) AS first_calls, coalesce(l.calls, 0) AS last_calls,
+  coalesce(f.drops, 0) AS first_drops, coalesce(l.drops, 0) AS last_drops,
+  coalesce(f.talk, 0) AS first_talk_seconds, coalesce(l.talk, 0) AS last_talk_seconds
+  FROM f FULL JOIN l USING (tower_id, call_date))
+SELECT * FROM b WHERE first_calls <> last_calls OR first_drops <> last_drops OR first_talk_seconds <> last_talk_seconds"""
+
+DAILY_FIGURE_RESTATEMENT_SQL = "WITH " + SILVER_CTES + """,
+r AS (SELECT CAST(start_time AS DATE) AS call_date, is_dropped, epoch_us(_ingested_at) AS landed,
+  epoch_us(date_trunc('day', start_time)::TIMESTAMP) + 1800000000 AS half_past FROM silver_calls),
+k AS (SELECT *, landed <= half_past + 86400000000 AS early,
+  (SELECT min(n) FROM generate_series(1, 400) AS g(n) WHERE landed <= half_past + n * 86400000000) AS refresh FROM r)
+SELECT call_date, count_if(early) AS first_calls, count_if(early AND is_dropped = 1) AS first_drops,
+  count_if(early AND is_dropped = 1) / nullif(count_if(early), 0) AS first_drop_rate,
+  count(*) AS final_calls, count_if(is_dropped = 1) AS final_drops, count_if(is_dropped = 1) / count(*) AS final_drop_rate,
+  CAST(max(refresh) AS INTEGER) AS settled_refresh
+FROM k GROUP BY call_date"""

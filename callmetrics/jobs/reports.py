@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetrics.jobs.layers import call_counts, gold
+from callmetrics.jobs.layers import call_counts, gold, gold_tower_hour_build
 from callmetrics.jobs.refsql import GOLD_CTES, pct
-from callmetrics.operators import reports
+from callmetrics.operators import pages, reports
+from callmetrics.plans.tables import read_table, save_table
+from callmetrics.session import new_run_dir
 
 
 def worst_hour_per_tower(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,6 +134,18 @@ def tower_drop_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.drop_trend(call_counts(spark, base_dir))
 
 
+def save_city_pages(spark: SparkSession) -> DataFrame:
+    """Replaces ``city_pages`` from the saved gold table, without reading raw calls."""
+    save_table(pages.city_pages(read_table(spark, "gold_tower_hour")), "city_pages", new_run_dir(spark, "city-pages"))
+    return read_table(spark, "city_pages")
+
+
+def city_dashboard_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Builds and saves gold, then every dashboard view worked out for each city, so that a page opens at once."""
+    gold_tower_hour_build(spark, base_dir)
+    return save_city_pages(spark)
+
+
 def _on_gold(select: str) -> str:
     return "WITH " + GOLD_CTES + ",\n" + select
 
@@ -265,3 +279,38 @@ v AS (SELECT * FROM d WHERE y IS NOT NULL)
 SELECT tower_id, count(*) AS days,
   CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope_per_day, avg(y) AS mean_rate
 FROM v GROUP BY tower_id""")
+
+
+CITY_DASHBOARD_PAGES_SQL = _on_gold(f"""s AS (SELECT * FROM gold WHERE city IS NOT NULL),
+t AS (SELECT city, tower_id, sum(calls) AS calls, sum(dropped_calls) AS drops FROM s GROUP BY ALL),
+h AS (SELECT city, hour_of_day, sum(calls) AS calls, sum(dropped_calls) AS drops FROM s GROUP BY ALL),
+p AS (SELECT city, peak_concurrent, sum(calls) AS calls, sum(dropped_calls) AS drops FROM s GROUP BY ALL),
+d AS (SELECT city, tower_id, call_date, sum(calls) AS calls, sum(dropped_calls) AS drops FROM s GROUP BY ALL),
+w AS (SELECT city, tower_id, count_if(drops * 20 > calls AND calls > 0) AS days FROM d GROUP BY ALL HAVING days > 10)
+SELECT city, 'total' AS view, 1 AS position, 'all' AS item, sum(calls) AS calls, coalesce(sum(dropped_calls), 0) AS drops,
+  coalesce(100.0 * sum(dropped_calls) / nullif(sum(calls), 0), 0) AS drop_rate_pct, count(DISTINCT tower_id) AS tower_count,
+  100.0 * avg(utilisation) AS avg_util, NULL AS days_above_5_pct FROM s GROUP BY city
+UNION ALL (SELECT city, 'tower', row_number() OVER (PARTITION BY city ORDER BY drops / nullif(calls, 0) DESC NULLS LAST, tower_id) AS n,
+  tower_id, calls, drops, {pct('drops', 'calls')}, NULL, NULL, NULL FROM t QUALIFY n <= 12)
+UNION ALL SELECT city, 'hour', row_number() OVER (PARTITION BY city ORDER BY hour_of_day), hour_of_day::VARCHAR, calls, drops,
+  100.0 * drops / nullif(calls, 0), NULL, NULL, NULL FROM h
+UNION ALL SELECT city, 'peak', row_number() OVER (PARTITION BY city ORDER BY peak_concurrent), peak_concurrent::VARCHAR, calls, drops,
+  {pct('drops', 'calls')}, NULL, NULL, NULL FROM p
+UNION ALL SELECT city, 'watchlist', row_number() OVER (PARTITION BY city ORDER BY days DESC, tower_id), tower_id, NULL, NULL,
+  NULL, NULL, NULL, days FROM w""")
+
+REPORT_ROWS_SQL = _on_gold(f"""th AS (SELECT tower_id, hour_of_day, sum(calls) AS calls, sum(dropped_calls) AS drops FROM gold GROUP BY ALL),
+tw AS (SELECT tower_id, sum(calls) AS calls, sum(dropped_calls) AS drops FROM gold GROUP BY ALL),
+worst AS (SELECT *, {pct('drops', 'calls')} AS rate FROM th
+  QUALIFY row_number() OVER (PARTITION BY tower_id ORDER BY drops / nullif(calls, 0) DESC NULLS LAST, hour_of_day) = 1),
+d AS (SELECT tower_id, call_date, sum(calls) AS calls, sum(dropped_calls) AS drops FROM gold GROUP BY ALL),
+w AS (SELECT tower_id, count_if(drops * 20 > calls AND calls > 0) AS days FROM d GROUP BY ALL HAVING days > 10),
+p AS (SELECT peak_concurrent, sum(calls) AS calls, sum(dropped_calls) AS drops FROM gold GROUP BY ALL),
+o AS (SELECT count(*) AS n, sum(calls) AS calls, sum(dropped_calls) AS drops FROM gold)
+SELECT 'worst_hour' AS report, row_number() OVER (ORDER BY rate DESC NULLS LAST, tower_id) AS position, tower_id, hour_of_day,
+  NULL AS peak_concurrent, NULL AS days_above_5_pct, NULL AS gold_rows, worst.calls, worst.drops, rate AS rate_pct,
+  {pct('tw.drops', 'tw.calls')} AS tower_pct FROM worst JOIN tw USING (tower_id)
+UNION ALL SELECT 'watchlist', row_number() OVER (ORDER BY days DESC, tower_id), tower_id, NULL, NULL, days, NULL, NULL, NULL, NULL, NULL FROM w
+UNION ALL SELECT 'peak', row_number() OVER (ORDER BY peak_concurrent), NULL, NULL, peak_concurrent, NULL, NULL, calls, drops,
+  {pct('drops', 'calls')}, NULL FROM p
+UNION ALL SELECT 'totals', 1, NULL, NULL, NULL, NULL, n, calls, drops, {pct('drops', 'calls')}, NULL FROM o""")

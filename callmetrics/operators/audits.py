@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmetrics.functions import parse_int32, parse_wallclock, parse_ymd_date, ratio, unix_micros_delay
+from callmetrics.functions import parse_int32, parse_ymd_date, ratio, unix_micros_delay
 from callmetrics.sources.tables import CALL_COLUMNS, SITE_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -20,15 +20,18 @@ def duplicate_calls(call_records: DataFrame) -> DataFrame:
     """Call ids delivered more than once: copies, distinct versions, files and landing span.
 
     Versions compare the eight call columns with NULLs equal to each other.
+    The few repeated ids are picked out first, so only their lines are compared.
     """
-    g = call_records.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(
+    copies = F.count(F.lit(1)).over(Window.partitionBy("call_id"))
+    repeated = call_records.where(F.col("call_id").isNotNull()).withColumn("_copies", copies).where("_copies > 1")
+    g = repeated.groupBy("call_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*CALL_COLUMNS)).cast("long").alias("versions"),
         F.count_distinct("source_file").cast("long").alias("files"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return g.where(F.col("copies") > 1).withColumn("conflicting", F.col("versions") > 1)
+    return g.withColumn("conflicting", F.col("versions") > 1)
 
 
 def relanded_files(landed_files: DataFrame) -> DataFrame:
@@ -73,19 +76,18 @@ def _near_key(c):
     return F.lower(F.trim(c))
 
 
-def orphan_towers(survivors: DataFrame, cell_sites: DataFrame, site_keys: DataFrame) -> DataFrame:
+def orphan_towers(typed: DataFrame, cell_sites: DataFrame) -> DataFrame:
     """Site ids of deduplicated calls that match no listed site, with a likely intended site.
 
     ``near_match`` is the listed id equal after removing surrounding spaces
-    and ignoring case (the smallest if several).  ``site_keys`` must be the
-    distinct listed ids; the caller decides whether to broadcast it.
+    and ignoring case (the smallest if several).  ``typed`` is the parsed
+    survivors with the ``_known`` site flag.
     """
-    orphans = survivors.join(site_keys, on="tower_id", how="left_anti")
-    g = orphans.groupBy("tower_id").agg(
+    g = typed.where(~F.col("_known")).groupBy("tower_id").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_distinct("source_file").cast("long").alias("files"),
-        F.min(parse_wallclock("start_ts")).alias("first_start"),
-        F.max(parse_wallclock("start_ts")).alias("last_start"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
     )
     near = cell_sites.where(F.col("tower_id").isNotNull()).groupBy(
         _near_key(F.col("tower_id")).alias("_near")

@@ -21,6 +21,8 @@ from callmetrics.sources.tables import CALL_COLUMNS
 
 MIN_DURATION = 0
 MAX_DURATION = 7200
+SHARES = 64
+"""Tasks over which one site's calls are dealt when they are joined with the site list by a shuffle."""
 
 SILVER_CALL_COLUMNS = [
     "call_id",
@@ -121,33 +123,42 @@ def parse_calls(df: DataFrame) -> DataFrame:
     )
 
 
-def mark_known(df: DataFrame, keys: DataFrame, key: str = "tower_id", flag: str = "_known") -> DataFrame:
+def mark_known(df: DataFrame, keys: DataFrame, key: str = "tower_id", flag: str = "_known",
+               spread: bool = False) -> DataFrame:
     """Adds a boolean ``flag``: the key exactly matches a row of ``keys`` (NULL never does).
 
-    ``keys`` must be distinct.  The caller decides whether to broadcast it.
+    ``keys`` must be distinct.  The caller decides whether to broadcast it;
+    where it is not, ``spread`` deals the calls of one site over ``SHARES``
+    tasks and repeats the keys for each, so that no task holds a busy site.
     """
-    marked = keys.select(key).withColumn(flag, F.lit(True))
-    return df.join(marked, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    marked, on = keys.select(key).withColumn(flag, F.lit(True)), [key]
+    if spread:
+        marked = marked.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        df, on = df.withColumn("_share", F.pmod(F.hash("call_id"), F.lit(SHARES))), [key, "_share"]
+    return df.join(marked, on=on, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_share")
 
 
-def typed_survivors(calls: DataFrame, keys: DataFrame) -> DataFrame:
+def typed_survivors(calls: DataFrame, keys: DataFrame, spread: bool = False) -> DataFrame:
     """Deduplicated, parsed calls with the ``_known`` site flag."""
-    return mark_known(parse_calls(dedupe_first_landed(calls)), keys)
+    return mark_known(parse_calls(dedupe_first_landed(calls)), keys, spread=spread)
 
 
 def _duration_ok(lo: int = MIN_DURATION, hi: int = MAX_DURATION) -> Column:
     return F.col("duration_int").between(lo, hi)
 
 
+def is_valid(lo: int = MIN_DURATION, hi: int = MAX_DURATION) -> Column:
+    """Known site, readable in-range duration, readable start."""
+    return F.col("_known") & _duration_ok(lo, hi) & F.col("start_time").isNotNull()
+
+
 def valid_calls(typed: DataFrame, lo: int = MIN_DURATION, hi: int = MAX_DURATION) -> DataFrame:
     """Silver calls: known site, readable in-range duration, readable start.
 
     Adds ``end_ts`` (start plus duration) and ``is_dropped`` (1 when the
     cleaned cause is ``DROPPED``, 0 otherwise, NULL when the cause is NULL).
     """
-    return typed.where(
-        F.col("_known") & _duration_ok(lo, hi) & F.col("start_time").isNotNull()
-    ).select(
+    return typed.where(is_valid(lo, hi)).select(
         "call_id",
         "subscriber_id",
         "tower_id",

@@ -85,10 +85,11 @@ def daily_drop_rate(gold: DataFrame) -> DataFrame:
     return drop_rate_by(gold, ["tower_id", "call_date"])
 
 
-def watchlist(gold: DataFrame, rate: float = DROP_RATE_THRESHOLD, days: int = WATCHLIST_MIN_DAYS) -> DataFrame:
+def watchlist(gold: DataFrame, rate: float = DROP_RATE_THRESHOLD, days: int = WATCHLIST_MIN_DAYS,
+              by: Sequence[str] = ("tower_id",)) -> DataFrame:
     """Towers whose daily rate is strictly above ``rate`` on more than ``days`` days."""
-    daily = _sums(gold, ["tower_id", "call_date"])
-    counted = daily.groupBy("tower_id").agg(
+    daily = _sums(gold, [*by, "call_date"])
+    counted = daily.groupBy(*by).agg(
         F.count_if(above_rate(F.col("drops"), F.col("calls"), rate)).cast("long").alias("days_above_5_pct")
     )
     return counted.where(F.col("days_above_5_pct") > days)
@@ -152,9 +153,9 @@ def overall_totals(gold: DataFrame) -> DataFrame:
     )
 
 
-def scope_kpis(scoped: DataFrame) -> DataFrame:
-    """Headline figures of a scope; zeros on an empty scope."""
-    t = scoped.agg(
+def scope_kpis(scoped: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Headline figures of a scope, or of each group of ``by`` in it; zeros on an empty scope."""
+    t = scoped.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.coalesce(F.sum("calls"), F.lit(0)).cast("long").alias("total_calls"),
         F.coalesce(F.sum("dropped_calls"), F.lit(0)).cast("long").alias("total_drops"),
@@ -162,6 +163,7 @@ def scope_kpis(scoped: DataFrame) -> DataFrame:
         F.avg("utilisation").alias("_util"),
     )
     return t.select(
+        *by,
         "total_calls",
         "total_drops",
         F.coalesce(F.lit(100.0) * ratio(F.col("total_drops"), F.col("total_calls")), F.lit(0.0)).alias("drop_rate"),
@@ -369,15 +371,19 @@ def drop_trend(gold: DataFrame) -> DataFrame:
     )
 
 
-# Display order of the three reports: column, descending?, then tie-breakers.
+# Display order of the reports: column and whether it descends.
 REPORT_ORDERS = {
-    "worst_hour_per_tower": [("worst_hour_pct", True), ("tower_id", False)],
-    "persistent_drop_watchlist": [("days_above_5_pct", True), ("tower_id", False)],
-    "drop_rate_by_peak_concurrency": [("peak_concurrent", False)],
+    "worst_hour": [("rate_pct", True), ("tower_id", False)],
+    "watchlist": [("days_above_5_pct", True), ("tower_id", False)],
+    "peak": [("peak_concurrent", False)],
+    "totals": [],
 }
 
 
-def order_report(df: DataFrame, report: str) -> DataFrame:
-    """Sorts a report for display (NULL rates last); the rows themselves do not change."""
-    cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in REPORT_ORDERS[report]]
-    return df.orderBy(*cols)
+def display_key(report: str) -> Column:
+    """A column whose ascending order is the report's display order, NULLs last."""
+    parts = [F.lit(0).alias("_all")]
+    for name, descending in REPORT_ORDERS[report]:
+        c = F.col(name)
+        parts += [c.isNull().alias(f"_no_{name}"), (-c if descending else c).alias(name)]
+    return F.struct(*parts)

@@ -50,14 +50,14 @@ def build_silver(
 
     The site list is broadcast only when the delivered list has at most
     ``max_broadcast_rows`` rows (the conformed list is never larger);
-    otherwise the site joins are shuffle joins.
+    otherwise the site joins are shuffle joins, with busy sites spread out.
     """
     small = fits_broadcast(cell_sites, max_broadcast_rows)
     sites = quality.conform_sites(cell_sites)
     keys = quality.site_keys(cell_sites)
     if small:
         sites, keys = F.broadcast(sites), F.broadcast(keys)
-    return Silver(sites=sites, typed=quality.typed_survivors(call_records, keys))
+    return Silver(sites=sites, typed=quality.typed_survivors(call_records, keys, spread=not small))
 
 
 def save_silver(silver: Silver, root: str) -> tuple[int, int]:

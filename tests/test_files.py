@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from callmetrics.jobs import files, layers
+from callmetrics.jobs.reports import REPORT_ROWS_SQL
 from callmetrics.plans.tables import read_table
 from callmetrics.schemas import GOLD_SCHEMA
 from callmetrics.sources import files as io
-from callmetrics.sources.tables import CALL_COLUMNS, read_call_records
+from callmetrics.sources.tables import CALL_COLUMNS, read_call_records, read_cell_sites
 from tests.conftest import assert_same_rows, run_sql, to_pandas
 
 
@@ -45,6 +46,18 @@ def test_gold_export_reads_back_as_gold(spark, request, which):
     assert_same_rows(got, run_sql(base, layers.GOLD_SQL), [f.name for f in GOLD_SCHEMA.fields])
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_reports_from_raw_folders(spark, request, which):
+    base = request.getfixturevalue(which)
+    raw = tempfile.mkdtemp(prefix="raw-")
+    io.write_raw_csv(read_call_records(spark, base), f"{raw}/calls")
+    io.write_raw_csv(read_cell_sites(spark, base), f"{raw}/sites")
+    want = run_sql(base, REPORT_ROWS_SQL)
+    for _ in range(2):
+        got = files.refresh_and_report(spark, f"{raw}/calls", f"{raw}/sites")
+        assert_same_rows(to_pandas(got), want, list(want.columns))
+
+
 def test_gold_export_is_one_file(spark, small_dir):
     out = tempfile.mkdtemp(prefix="export-") + "/gold"
     io.export_csv(layers.gold(spark, small_dir), out)

@@ -32,6 +32,7 @@ CASES = [
     (jobs.busiest_hour_per_tower, jobs.BUSIEST_HOUR_PER_TOWER_SQL),
     (jobs.capacity_breach_hours, jobs.CAPACITY_BREACH_HOURS_SQL),
     (jobs.tower_drop_trend, jobs.TOWER_DROP_TREND_SQL),
+    (jobs.city_dashboard_pages, jobs.CITY_DASHBOARD_PAGES_SQL),
 ]
 
 

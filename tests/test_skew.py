@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from callmetrics.operators import intervals
+from callmetrics.plans.layers import build_silver
 
 
 def test_hot_site_hour_is_spread_and_exact(spark):
@@ -41,3 +42,32 @@ def test_hot_site_hour_is_spread_and_exact(spark):
             i += 1
         best = max(best, level)
     assert got["HOT"] == best
+
+
+def test_busy_site_is_spread_when_sites_are_not_broadcast(spark):
+    lines = spark.range(20_000).select(
+        F.concat(F.lit("C"), F.col("id")).alias("call_id"),
+        F.lit("S").alias("subscriber_id"),
+        F.when(F.col("id") % 100 == 0, F.lit("GONE")).otherwise(F.lit("HOT")).alias("tower_id"),
+        F.lit("2026-03-02 10:00:00").alias("start_ts"),
+        F.lit("60").alias("duration_seconds"),
+        *[F.lit(None).cast("string").alias(c) for c in ("end_cause", "direction", "technology")],
+        F.lit("f").alias("source_file"),
+        F.lit(dt.datetime(2026, 3, 2, 12)).alias("landed_at"),
+    )
+    sites = spark.createDataFrame([("HOT", "s", "X", "D1", "8", "2020-01-01")],
+                                  "tower_id string, site_name string, city string, district string, "
+                                  "capacity_channels string, commissioned_on string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        typed = build_silver(lines, sites, max_broadcast_rows=0).typed
+        sizes = [r["count"] for r in typed.groupBy(F.spark_partition_id()).count().collect()]
+        known = {r.tower_id: (r._known, r["count"]) for r in typed.groupBy("tower_id", "_known").count().collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert known == {"HOT": (True, 19_800), "GONE": (False, 200)}
+    assert max(sizes) < 0.4 * sum(sizes)

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from callmetrics.jobs import audits, calls, expansion
+from callmetrics.jobs import audits, calls, expansion, planning
 from tests.conftest import assert_same_rows, run_sql, to_pandas
 
 CASES = [
@@ -18,6 +18,10 @@ CASES = [
     (audits.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     (audits.reject_reason_summary, audits.REJECT_REASON_SUMMARY_SQL),
     (audits.file_quality_report, audits.FILE_QUALITY_REPORT_SQL),
+    (audits.correction_impact_report, audits.CORRECTION_IMPACT_REPORT_SQL),
+    (audits.daily_figure_restatement, audits.DAILY_FIGURE_RESTATEMENT_SQL),
+    (planning.channel_capacity_plan, planning.CHANNEL_CAPACITY_PLAN_SQL),
+    (planning.silent_tower_periods, planning.SILENT_TOWER_PERIODS_SQL),
     (calls.subscriber_drop_experience, calls.SUBSCRIBER_DROP_EXPERIENCE_SQL),
     (calls.repeated_drop_subscribers, calls.REPEATED_DROP_SUBSCRIBERS_SQL),
     (calls.top_subscribers_by_calls, calls.TOP_SUBSCRIBERS_BY_CALLS_SQL),
