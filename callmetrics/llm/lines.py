@@ -124,9 +124,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id: str = "doc_id", tex
         .where("original < latest").drop("latest")
     )
     copies = found.join(originals, ["n", "a", "b"]).where(place > F.col("original"))
+    numbered = runs.select(F.col("id").alias("of"), "text_hash", "i", "line")
+    deleted = copies.select("id", "text_hash", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("i"))
+    same_place = F.col("id").eqNullSafe(F.col("of")) & (deleted["text_hash"] == numbered["text_hash"]) & (deleted["i"] == numbered["i"])
     return (
-        copies.select("id", "text_hash", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("i"))
-        .join(runs.select("id", "text_hash", "i", "line"), ["id", "text_hash", "i"])
+        deleted.join(numbered, same_place).select("id", deleted["text_hash"], "line")
         .groupBy("id", "text_hash")
         .agg(F.array_sort(F.collect_set("line")).alias("lines"))
     )
