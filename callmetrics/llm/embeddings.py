@@ -14,6 +14,7 @@ and a spanning tree of them, not the pairs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -111,32 +112,10 @@ def _compare(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return out[(out["links"] > 0) | (out["root"] != out["node"])]
 
 
-def near_copies(
-    vectors: DataFrame, cosine: float = 0.93, recall: float = 0.98, max_sample: int = 20_000, id: str = "vec_id", vector: str = "embedding", label: str = "label"
-) -> DataFrame:
-    """``(id, n_links, component_id)`` for every row.
-
-    Vectors are compared when their labels are equal and not null.  Null and
-    zero vectors and those with null or non-finite components link with nothing;
-    so do vectors whose length is not the commonest one.  The codebooks are
-    fitted on at most ``max_sample`` vectors, chosen by a hash; all are indexed.
-    """
-    rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label"))
-    finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN counts as larger
-    usable = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    classes = saved(
-        usable.groupBy("label", "v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        .select("label", "v", "node", "copies", F.transform("v", lambda x: x / norm).alias("unit")),
-        "vectors",
-    )
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    width = classes.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if width is None:
-        return alone
-    classes = classes.where(F.size("v") == width.n)
+def _linked(classes: DataFrame, rows: int, cosine: float, recall: float, max_sample: int) -> DataFrame:
+    """``(of, same, n_links, component_id)``: label, vector, links and group of each of ``rows`` distinct vectors of one length."""
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(max_sample).select("unit").toPandas()["unit"]
-    index = fit_index(np.stack(sample), width["count"], cosine, recall)
+    index = fit_index(np.stack(sample), rows, cosine, recall)
 
     @F.pandas_udf("array<int>")
     def nearest_cells(units: pd.Series) -> pd.Series:
@@ -164,9 +143,35 @@ def near_copies(
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     names = groups.groupBy("component").agg(F.min("node").alias("name"))
     named = groups.join(names, "component").select("node", "name")
-    per_class = classes.join(links, "node", "left").join(named, "node", "left").select(
+    return classes.join(links, "node", "left").join(named, "node", "left").select(
         F.col("label").alias("of"), F.col("v").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("name", "node").alias("component_id")
     )
+
+
+def near_copies(
+    vectors: DataFrame, cosine: float = 0.93, recall: float = 0.98, max_sample: int = 20_000, id: str = "vec_id", vector: str = "embedding", label: str = "label"
+) -> DataFrame:
+    """``(id, n_links, component_id)`` for every row.
+
+    Vectors are compared when their labels are equal and not null.  Null and
+    zero vectors and those with null or non-finite components link with nothing.
+    Vectors of each length have an index of their own, with codebooks fitted on
+    at most ``max_sample`` of them, chosen by a hash; all are indexed.
+    """
+    rows = vectors.select(F.col(id).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.col(label).alias("label"))
+    finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN counts as larger
+    usable = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    classes = saved(
+        usable.groupBy("label", "v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+        .select("label", "v", "node", "copies", F.transform("v", lambda x: x / norm).alias("unit")),
+        "vectors",
+    )
+    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    widths = classes.groupBy(F.size("v").alias("n")).count().orderBy("n").collect()
+    if not widths:
+        return alone
+    per_class = reduce(DataFrame.union, [_linked(classes.where(F.size("v") == w.n), w["count"], cosine, recall, max_sample) for w in widths])
     linked = usable.join(per_class, (F.col("label") == F.col("of")) & (F.col("v") == F.col("same"))).select("id", "n_links", "component_id")
     return linked.union(alone.join(linked.select(F.col("id").alias("seen")), F.col("id") == F.col("seen"), "left_anti"))
 
