@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from callmetrics.llm.common import table
 
@@ -207,6 +209,12 @@ class TextEncoder:
                 cache.clear()
         return packed
 
+    def forget(self, keep: int = 0) -> None:
+        """Free the words, pieces and pairs remembered, if there are more than ``keep`` words."""
+        if len(self._words) + len(self._pieces) > keep:
+            for cache in (self._pieces, self._words, self.vocabulary.apart):
+                cache.clear()
+
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: bytes, pattern: str) -> TextEncoder:
@@ -221,7 +229,7 @@ def _tokens(rank_file: bytes) -> pa.Array:
 
 def _encode(rank_file: bytes, pattern: str, texts: pa.Array) -> pa.Array:
     encoder = _encoder(rank_file, pattern)
-    ids = [encoder.encode(text.as_py()) for text in texts]
+    ids = [encoder.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in texts]
     ends = np.cumsum([0, *map(len, ids)]) // 4
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
@@ -252,7 +260,7 @@ class Codec:
         self._pattern = pattern
 
     def encode(self, text: Column) -> Column:
-        """``array<int>`` of token ids; empty for null and empty texts."""
+        """``array<int>`` of token ids; empty for null and empty texts.  Bytes that aren't UTF-8 count as replacement characters."""
         file, pattern = self._file, self._pattern
 
         @F.arrow_udf("array<int>")
@@ -260,7 +268,29 @@ class Codec:
             return _encode(file.value, pattern, texts)
 
         # Said to vary so that Spark doesn't encode once more for each use of the ids.
-        return bpe_encode.asNondeterministic()(text)
+        return bpe_encode.asNondeterministic()(text.cast("binary"))
+
+    def encode_rows(self, rows: DataFrame, text: str = "text", name: str = "token_ids", portion: int = 512, words: int = 150_000) -> DataFrame:
+        """``rows`` with token ids in a column ``name`` instead of ``text``, for work that shares executors with other steps.
+
+        Rows leave the worker in portions, so that memory doesn't grow with the size of Spark's batches, and the
+        worker remembers at most about ``words`` words, and none once its rows are done.
+        """
+        file, pattern, texts = self._file, self._pattern, rows.columns.index(text)
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, portion):
+                    part = batch.slice(start, portion)
+                    columns = part.columns
+                    columns[texts] = _encode(file.value, pattern, columns[texts])
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    _encoder(file.value, pattern).forget(keep=words)
+            _encoder(file.value, pattern).forget()
+
+        fields = [StructField(name, ArrayType(IntegerType())) if f.name == text else f for f in rows.schema]
+        names = [f.name for f in fields]
+        return rows.withColumn(text, F.col(text).cast("binary")).mapInArrow(encode, StructType(fields))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null for null, an error for an unknown id."""
@@ -285,7 +315,7 @@ class Codec:
             ids = _encode(file.value, pattern, texts)
             return pa.StructArray.from_arrays([ids, _decode(file.value, ids)], ["ids", "decoded"])
 
-        return bpe_round_trip.asNondeterministic()(text)
+        return bpe_round_trip.asNondeterministic()(text.cast("binary"))
 
 
 def default_rank_file() -> str:
