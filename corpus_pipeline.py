@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every row with its token ids, ready for training, and their number."""
-    ids = bpe.Codec(spark, bpe.default_rank_file()).encode(F.col("text"))
-    return docs.select("doc_id", "source", ids.alias("token_ids")).select("*", F.size("token_ids").cast("long").alias("n_tokens"))
+    encoded = bpe.Codec(spark, bpe.default_rank_file()).encode_rows(docs.select("doc_id", "source", "text"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
