@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 NAMESPACE = "callmetrics"
 
@@ -48,14 +49,31 @@ def save_table(
     written = spark.read.parquet(path).count()
     if expected is not None:
         check_equal(name, written, expected)
-    fq = table_name(name, namespace)
-    spark.sql(f"DROP TABLE IF EXISTS {fq}")
-    spark.catalog.createTable(fq, path=path, source="parquet", schema=df.schema)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {fq}")
+    point_table(spark, table_name(name, namespace), path, df.schema, partitioned=bool(partition_by))
     return written
 
 
+def point_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, source: str = "parquet", partitioned: bool = False, **options: str
+) -> None:
+    """Has the catalog name read the files in ``path``.
+
+    If the name stands for a table with the same columns, its location changes
+    by one catalog statement, so that a reader finds the version before or the new one, and
+    never no table.  Partitions have locations of their own: a partitioned table is declared anew.
+    """
+    columns = [(f.name, f.dataType) for f in schema.fields]
+    if not partitioned and spark.catalog.tableExists(name) and columns == [(f.name, f.dataType) for f in spark.table(name).schema.fields]:
+        if not any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=source, schema=schema, **options)
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def read_table(spark: SparkSession, name: str, columns: list[str] | None = None,
                namespace: str = NAMESPACE) -> DataFrame:
     """Scans a named table, optionally projected (the projection reaches the Parquet scan)."""
