@@ -48,8 +48,7 @@ def bronze_sites_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the site list as the all-text ``bronze_sites`` table and checks its row count."""
     sites = read_cell_sites(spark, base_dir)
     root = new_run_dir(spark, "bronze-sites")
-    written = save_table(layers.bronze_sites(sites), "bronze_sites", root)
-    check_equal("bronze_sites", written, sites.count())
+    save_table(layers.bronze_sites(sites), "bronze_sites", root, expected=sites.count())
     return read_table(spark, "bronze_sites")
 
 
@@ -57,8 +56,7 @@ def bronze_calls_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands every call line as the all-text ``bronze_calls`` table and checks its row count."""
     calls = read_call_records(spark, base_dir)
     root = new_run_dir(spark, "bronze-calls")
-    written = save_table(layers.bronze_calls(calls), "bronze_calls", root)
-    check_equal("bronze_calls", written, calls.count())
+    save_table(layers.bronze_calls(calls), "bronze_calls", root, expected=calls.count())
     return read_table(spark, "bronze_calls")
 
 

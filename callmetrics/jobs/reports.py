@@ -155,17 +155,22 @@ _TOWER_HOUR = """th AS (SELECT tower_id, hour_of_day, sum(calls) AS calls, sum(d
 _DAILY = """daily AS (SELECT tower_id, call_date, sum(calls) AS calls, sum(dropped_calls) AS drops
   FROM gold GROUP BY ALL)"""
 
-WORST_HOUR_PER_TOWER_SQL = _on_gold(_TOWER_HOUR + f"""
-SELECT tower_id, hour_of_day, calls, drops,
-  {pct('drops', 'calls')} AS worst_hour_pct,
-  {pct('sum(drops) OVER (PARTITION BY tower_id)', 'sum(calls) OVER (PARTITION BY tower_id)')} AS tower_pct
-FROM th
-QUALIFY row_number() OVER (PARTITION BY tower_id
-  ORDER BY drops / nullif(calls, 0) DESC NULLS LAST, hour_of_day) = 1""")
-
-PERSISTENT_DROP_WATCHLIST_SQL = _on_gold(_DAILY + """
-SELECT tower_id, CAST(count_if(drops * 20 > calls AND calls > 0) AS BIGINT) AS days_above_5_pct
-FROM daily GROUP BY tower_id HAVING count_if(drops * 20 > calls AND calls > 0) > 10""")
+# An hour is the worst if no other hour of its tower has a higher rate, nor an earlier one the same.
+WORST_HOUR_PER_TOWER_SQL = _on_gold(f"""rated AS (
+  SELECT tower_id AS tower, hour_of_day AS hour, sum(calls) AS n, sum(dropped_calls) AS lost,
+    coalesce(sum(dropped_calls) / sum(calls), -1) AS rate FROM gold GROUP BY ALL)
+SELECT tower AS tower_id, hour AS hour_of_day, n AS calls, lost AS drops, {pct('lost', 'n')} AS worst_hour_pct,
+  (SELECT {pct('sum(every.lost)', 'sum(every.n)')} FROM rated every WHERE every.tower = this.tower) AS tower_pct
+FROM rated this
+WHERE NOT EXISTS (FROM rated other WHERE other.tower = this.tower
+  AND (other.rate > this.rate OR other.rate = this.rate AND other.hour < this.hour))""")
+
+# Each day of a tower is held against the limit by itself.
+PERSISTENT_DROP_WATCHLIST_SQL = _on_gold("""limits AS (
+  SELECT tower_id, call_date, sum(coalesce(dropped_calls, 0) * 20 - calls) AS excess FROM gold GROUP BY ALL)
+SELECT towers.tower_id, (SELECT count(*) FROM limits WHERE limits.tower_id = towers.tower_id AND excess > 0) AS days_above_5_pct
+FROM (SELECT DISTINCT tower_id FROM gold) towers
+WHERE (SELECT count(*) FROM limits WHERE limits.tower_id = towers.tower_id AND excess > 0) > 10""")
 
 DROP_RATE_BY_PEAK_CONCURRENCY_SQL = _on_gold(f"""pc AS (SELECT peak_concurrent, sum(calls) AS calls,
   sum(dropped_calls) AS drops FROM gold GROUP BY ALL)
