@@ -1,37 +1,47 @@
 """Toxicity of documents by their nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over the words, and beginnings of words,
-that tell toxic examples from others; all other words count as one term, so
-that a single insult in a long text weighs little.  The exact nearest examples by cosine come from an inverted index in blocks:
-for each term and block of examples it keeps the largest weight, so the sum of
+Texts and examples are TF-IDF vectors in which every word of the examples has a
+term of its own, or shares one with words of the same beginning if that tells toxic
+examples better from others.  A term weighs more the surer it is that toxic and other examples use it
+unlike often, so that a single insult counts in a long text.  The exact nearest examples by cosine come from an
+inverted index in blocks: each posting list keeps the largest weight of every block of examples, so the sum of
 those over a text's terms bounds every cosine in the block, and blocks that
 can't reach the nearest ones found so far are passed over.  The neighbours vote with
-their cosine as weight, votes are calibrated on the examples themselves, each left
-out in turn, and the neighbours are returned as evidence.
+their cosine as weight, votes are calibrated on examples kept out of the index, and the
+neighbours are returned as evidence.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetrics.llm.common import saved, table
 
 BLOCK = 64
+FIRST = 8
+"""Blocks that are searched before any is passed over."""
+
+COMMON = 1 / 16
+"""Terms in more than this share of the examples have a weight stored for every example instead of a list."""
+
+NEAREST = 40
 THRESHOLD = 0.3
 """Texts that score this or more are taken to be toxic."""
 
-REST = 0
-"""Number of the term that stands for all words that tell nothing."""
-
 BEGINNINGS = (4, 5, 6, 7)
 """Lengths, in characters, of word beginnings that may tell: languages that
 build words from parts vary their insults."""
 
+DOUBT = 10.0
+"""Chi-square at which a term has half its full weight."""
+
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -40,116 +50,193 @@ def words(text: bytes | None) -> list[str]:
     return (text or b"").translate(_LETTERS).decode("utf-8", "replace").lower().split()
 
 
-def forms(word: str) -> list[str]:
-    """The word, and its beginnings with a star."""
-    return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
+def forms(word: str) -> list[int]:
+    """Hashes of the word and of its beginnings; 0 for beginnings it is too short for."""
+    return [xxhash.xxh3_64_intdigest(word) >> 1, *(xxhash.xxh3_64_intdigest(f"{word[:n]}*") >> 1 if len(word) > n else 0 for n in BEGINNINGS)]
 
 
-class _TermOf(dict):
-    """For each word the number of its most telling form."""
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to its end, and the number of the range each belongs to."""
+    lengths = ends - starts
+    which = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which], which
 
-    def __init__(self, vocabulary: list[str]):
-        self.rank = {form: i for i, form in enumerate(vocabulary, REST + 1)}
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        found = self[word] = min((self.rank[f] for f in forms(word) if f in self.rank), default=REST)
-        return found
+def _unit(value: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    """Weights over their vector's length, in steps so coarse that sums of products are exact in any order."""
+    return np.round(value / length * 2**20) / 2**20
 
 
-@dataclass
-class Examples:
-    """Labelled examples with their block-max index.
+class Terms:
+    """Terms of a set of examples: ``hashes`` in rising order, and how well each tells toxic examples from others.
 
-    ``vectors`` has a row of unit length (or zero) for each example, ``toxic`` its label, ``ids`` its document.
+    ``example`` and ``found`` have an entry for every distinct word of every example:
+    the example's number and the hashes of the word's forms.
     """
 
-    idf: np.ndarray
-    vectors: np.ndarray
-    toxic: np.ndarray
-    ids: np.ndarray
-    nearest: int = 15
-    slope: float = 1.0
-    offset: float = 0.0
-    highest: np.ndarray = field(init=False)  # [block, term]
+    def __init__(self, example: np.ndarray, found: np.ndarray, toxic: np.ndarray):
+        n, rate = len(toxic), (toxic.sum() + 1) / (len(toxic) + 2)
+        chosen, best, telling = found[:, 0].copy(), np.full(len(found), -1.0), np.zeros(len(found))
+        for form in found.T:
+            hashes, at = np.unique(form, return_inverse=True)
+            pairs = np.unique(at * n + example)  # a form counts once for each example
+            seen = np.bincount(pairs // n, minlength=len(hashes))
+            bad = np.bincount(pairs // n, toxic[pairs % n], minlength=len(hashes))
+            chi = (bad - seen * rate) ** 2 / (seen * rate * (1 - rate) + 1)
+            share = chi / (chi + DOUBT)
+            worth = np.where(hashes == 0, -1.0, share * (np.log((1 + n) / (1 + seen)) + 1))[at]
+            better = worth > best
+            chosen[better], best[better], telling[better] = form[better], worth[better], share[at][better]
+        self.hashes, first = np.unique(chosen, return_index=True)
+        self.worth, self.telling = best[first].astype(np.float32), telling[first].astype(np.float32)
+        self.known: dict[str, int] = {}
+
+    def numbers(self, found: np.ndarray) -> np.ndarray:
+        """For the forms of each word the number of its most telling term, or -1 if it has none."""
+        if not len(self.hashes) or not len(found):
+            return np.full(len(found), -1)
+        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        worth = np.where(self.hashes[at] == found, self.worth[at], -1.0)
+        best = worth.argmax(axis=1)[:, None]
+        return np.where(np.take_along_axis(worth, best, 1) < 0, -1, np.take_along_axis(at, best, 1))[:, 0]
+
+    def of(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of a text and how often each occurs."""
+        counts = Counter(words(text))
+        new = [word for word in counts if word not in self.known]
+        if new:
+            if len(self.known) > 300_000:
+                self.known.clear()
+                new = list(counts)
+            self.known.update(zip(new, self.numbers(np.array([forms(word) for word in new], np.int64)).tolist()))
+        at = np.fromiter((self.known[word] for word in counts), np.int64, len(counts))
+        n = np.fromiter(counts.values(), np.int64, len(counts))
+        terms, place = np.unique(at[at >= 0], return_inverse=True)
+        return terms, np.bincount(place, n[at >= 0], minlength=len(terms))
+
+
+class Examples:
+    """Labelled examples in posting lists with block maxima.
+
+    ``example``, ``term`` and ``counts`` have an entry for every word of every example,
+    ``weights`` one for each term, ``toxic`` and ``ids`` one for each example.
+    """
 
-    def __post_init__(self):
+    def __init__(self, example: np.ndarray, term: np.ndarray, counts: np.ndarray, weights: np.ndarray, toxic: np.ndarray, ids: np.ndarray):
+        n = max(1, len(ids))
+        pairs, at = np.unique(term * n + example, return_inverse=True)
+        term, example = pairs // n, pairs % n
+        value = (1 + np.floor(np.log2(np.bincount(at, counts, minlength=len(pairs))))) * weights[term]
+        value = _unit(value, np.sqrt(np.bincount(example, value**2, minlength=n))[example])
         # Examples with the same strongest term share blocks, which keeps the bounds tight.
-        order = np.lexsort((self.ids, self.vectors.argmax(axis=1))) if len(self.ids) else np.arange(0)
-        self.vectors, self.toxic, self.ids = self.vectors[order], self.toxic[order], self.ids[order]
-        starts = np.arange(0, len(order), BLOCK)
-        self.highest = np.maximum.reduceat(self.vectors, starts) if len(order) else self.vectors
-        self.rate = (self.toxic.sum() + 1) / (len(order) + 2)
-
-    def vector(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.floor(np.log2(counts))) * self.idf[at]
-        return np.round(weights / max(1e-12, np.sqrt((weights**2).sum())), 6)
-
-    def neighbours(self, at: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples; of equal ones those with the smallest id."""
-        bounds = self.highest[:, at] @ weights
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == self.nearest and bounds[block] < cosines[-1] - 1e-9:
-                break
-            more = np.arange(block * BLOCK, min(len(self.ids), (block + 1) * BLOCK))
-            more = more[more != but]
-            found = np.round(self.vectors[more][:, at] @ weights, 9)
-            rows, cosines = np.append(rows, more[found > 0]), np.append(cosines, found[found > 0])
-            best = np.lexsort((self.ids[rows], -cosines))[: self.nearest]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
+        strongest = np.full(len(ids), -1)
+        rising = np.argsort(value, kind="stable")
+        strongest[example[rising]] = term[rising]
+        order = np.lexsort((ids, strongest))
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        row = place[example]
+        by_term = np.lexsort((row, term))
+        term, row, value = term[by_term], row[by_term], value[by_term]
+        common = np.bincount(term, minlength=len(weights)) > n * COMMON
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.columns = np.zeros((common.sum(), len(ids)))
+        listed = ~common[term]
+        self.columns[self.column[term[~listed]], row[~listed]] = value[~listed]
+        term, row, value = term[listed], row[listed], value[listed]
+        self.weights, self.toxic, self.ids = weights, toxic[order], ids[order]
+        self.rate = (toxic.sum() + 1) / (len(ids) + 2)
+        self.rows, self.values = row.astype(np.int32), value.astype(np.float32)
+        block = row // BLOCK
+        first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        self.blocks, self.parts = block[first].astype(np.int32), np.append(first, len(term))
+        self.highest = np.maximum.reduceat(self.values, first) if len(first) else self.values
+        self.lists = np.searchsorted(term[first], np.arange(len(weights) + 1))
+        self.slope, self.offset = 1.0, 0.0
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of a text's terms, of unit length together."""
+        value = (1 + np.floor(np.log2(counts))) * self.weights[terms]
+        return _unit(value, max(1e-12, np.sqrt((value**2).sum())))
+
+    def neighbours(self, texts: list[tuple[np.ndarray, np.ndarray]], nearest: int = NEAREST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, given by its terms and their counts, rows and cosines of the nearest examples that share a term.
+
+        Of equally near ones those with the smallest id count.
+        """
+        for start in range(0, len(texts), BLOCK):
+            some = [(terms, self.vector(terms, counts)) for terms, counts in texts[start : start + BLOCK]]
+            common = np.zeros((len(some), len(self.columns)))
+            for row, (terms, vector) in zip(common, some):
+                column = self.column[terms]
+                row[column[column >= 0]] = vector[column >= 0]
+            for cosines, (terms, vector) in zip(common @ self.columns, some):
+                yield self._search(cosines, terms, vector, nearest)
+
+    def _search(self, cosines: np.ndarray, terms: np.ndarray, vector: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest examples, where ``cosines`` holds the part of the common terms."""
+        n = len(self.ids)
+        if not n:
+            return np.zeros(0, np.int64), np.zeros(0)
+        parts, of = _ranges(self.lists[terms], self.lists[terms + 1])
+        weight, block = vector[of], self.blocks[parts]
+        bounds = np.maximum.reduceat(cosines, np.arange(0, n, BLOCK))
+        bounds += np.bincount(block, self.highest[parts] * weight, minlength=len(bounds))
+        early = np.zeros(len(bounds), bool)
+        early[np.argsort(-bounds, kind="stable")[:FIRST]] = True
+        least = 0.0
+        for searched in (early, ~early):
+            here = (searched & (bounds >= least))[block]
+            at, part = _ranges(self.parts[parts[here]], self.parts[parts[here] + 1])
+            cosines = cosines + np.bincount(self.rows[at], self.values[at] * weight[here][part], minlength=n)
+            if n > nearest:
+                least = np.partition(cosines, n - nearest)[n - nearest]
+        rows = np.flatnonzero((cosines > 0) & (cosines >= least))
+        rows = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:nearest]]
+        return rows, cosines[rows]
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Log-odds of the cosine-weighted vote, drawn to the rate of all examples."""
         share = (self.toxic[rows] @ cosines + self.rate) / (cosines.sum() + 1)
         return float(np.log(share / (1 - share)))
 
-    def calibrate(self) -> None:
-        """Fit slope and offset of the votes' log-odds by logistic regression, leaving out each example in its own vote."""
-        votes = []
-        for i, v in enumerate(self.vectors):
-            at = np.flatnonzero(v)
-            votes.append(self.vote(*self.neighbours(at, v[at], but=i)))
-        x = np.column_stack((votes, np.ones(len(votes))))
-        w = np.array([1.0, 0.0])
-        for _ in range(30):  # Newton's method, held near slope 1 and offset 0
-            p = 1 / (1 + np.exp(-x @ w))
-            w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(2), x.T @ (p - self.toxic) + w - [1.0, 0.0])
-        self.slope, self.offset = float(max(w[0], 0.1)), float(w[1])
-
-    def score(self, at: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
-        """Probability of toxicity, and the documents whose labels speak for it, nearest first."""
-        rows, cosines = self.neighbours(at, weights) if len(at) else (np.empty(0, np.int64), np.empty(0))
-        odds = self.slope * self.vote(rows, cosines) + self.offset
-        return 1 / (1 + np.exp(-odds)), self.ids[rows].tolist()
-
-
-def telling_terms(examples: DataFrame, max_terms: int = 500, least: float = 40.0) -> list[str]:
-    """Forms of words that occur in toxic and other examples with clearly unlike frequency, most telling first.
-
-    ``examples`` has ``text`` and ``toxic``; of equal texts one counts, or the
-    rare words of a copied text would pass for telling.  A term needs a chi-square of ``least``;
-    the ``max_terms`` highest are used.
-    """
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """Probability of toxicity of each text, and the documents whose labels speak for it, nearest first."""
+        for rows, cosines in self.neighbours(texts):
+            yield 1 / (1 + np.exp(-self.slope * self.vote(rows, cosines) - self.offset)), self.ids[rows].tolist()
+
+
+def rarity(documents: int, having: np.ndarray) -> np.ndarray:
+    return np.log((1 + documents) / (1 + having)) + 1
 
-    @F.pandas_udf("array<string>")
-    def distinct_forms(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({f for word in set(words(t)) for f in forms(word)}) for t in texts])
-
-    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    rows, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < toxic < rows:
-        return []
-    counted = (
-        examples.select("toxic", F.explode(distinct_forms(F.col("text").cast("binary"))).alias("term"))
-        .groupBy("term").agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("t"))
-    )
-    expected = F.col("n") * (toxic / rows)
-    chi = (F.col("t") - expected) ** 2 * (1 / expected + 1 / (F.col("n") - expected)) * rows / (rows - F.col("n") + 1)
-    best = counted.select("term", chi.alias("chi")).where(F.col("chi") >= least).orderBy(F.desc("chi"), "term").limit(max_terms)
-    return [r.term for r in best.collect()]
+
+def calibration(example: np.ndarray, found: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, folds: int = 5) -> tuple[float, float]:
+    """Slope and offset that turn the log-odds of votes into those of toxicity.
+
+    The examples of each fold are voted on by the others, whose labels alone decide the weights of terms.
+    """
+    votes, fold = np.zeros(len(ids)), np.arange(len(ids)) % folds
+    for k in range(folds):
+        kept = fold != k
+        number = np.cumsum(kept) - 1
+        mine = kept[example]
+        terms = Terms(number[example[mine]], found[mine], toxic[kept])
+        at = terms.numbers(found)
+        having = np.bincount(np.unique(at[mine] * len(ids) + example[mine]) // len(ids), minlength=len(terms.hashes))
+        index = Examples(number[example[mine]], at[mine], counts[mine], rarity(kept.sum(), having) * terms.telling, toxic[kept], ids[kept])
+        starts = np.searchsorted(example, np.arange(len(ids) + 1))
+        texts = []
+        for i in np.flatnonzero(~kept):
+            own = slice(starts[i], starts[i + 1])
+            its, place = np.unique(at[own][at[own] >= 0], return_inverse=True)
+            texts.append((its, np.bincount(place, counts[own][at[own] >= 0], minlength=len(its))))
+        votes[~kept] = [index.vote(*nearest) for nearest in index.neighbours(texts)]
+    x, w = np.column_stack((votes, np.ones(len(votes)))), np.array([1.0, 0.0])
+    for _ in range(50):  # Newton's method in short steps, held near slope 1 and offset 0
+        p = (1 + np.tanh(x @ w / 2)) / 2
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(2), x.T @ (p - toxic) + w - [1.0, 0.0])
+        w -= step / max(1.0, np.abs(step).max())
+    return float(max(w[0], 0.1)), float(w[1])
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 8000) -> DataFrame:
@@ -157,8 +244,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is left out, of several
     the largest counts).  At most ``max_examples`` labelled documents, chosen by
-    a hash of their id, serve as examples; term frequencies are those of all
-    of ``docs``.  A text without words, such as an empty or null one, gets the rate of
+    a hash of their id, serve as examples, equal texts as one; how rare a term is follows from all
+    of ``docs``.  A text without words of the examples, such as an empty or null one, gets the rate of
     all examples, and no evidence.
     """
     chosen = (
@@ -166,42 +253,52 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
         .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("id"), "id").limit(max_examples)
     )
-    known = saved(chosen, "examples")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    vocabulary = telling_terms(saved(texts.join(F.broadcast(known), "id"), "example-texts"))
-
-    @F.pandas_udf("struct<at:array<int>,n:array<int>>")
-    def telling(texts: pd.Series) -> pd.DataFrame:
-        term_of = _TermOf(vocabulary)
-        found = [np.unique(np.array([term_of[w] for w in words(t)], np.int32), return_counts=True) for t in texts]
-        return pd.DataFrame({"at": [at for at, _ in found], "n": [n.astype(np.int32) for _, n in found]})
-
-    vectors = saved(texts.select("id", telling(F.col("text").cast("binary")).alias("v")).select("id", "v.*"), "vectors")
-    df = np.zeros(len(vocabulary) + 1)
-    for term, count in vectors.select(F.explode("at").alias("term")).groupBy("term").count().collect():  # a row per telling term
-        df[term] = count
-    idf = np.log((1 + vectors.count()) / (1 + df)) + 1
-    rows = vectors.join(F.broadcast(known), "id").toPandas().drop_duplicates("id").sort_values("id")
-    index = Examples(idf, np.zeros((0, len(idf))), np.zeros(0), np.zeros(0, np.int64))
-    dense = np.zeros((len(rows), len(idf)))
-    for row, at, n in zip(dense, rows["at"], rows["n"]):
-        row[at] = index.vector(np.asarray(at, np.int64), np.asarray(n))
-    index = Examples(idf, dense.astype(np.float32), rows["toxic"].to_numpy(np.float64), rows["id"].to_numpy(np.int64))
-    index.calibrate()
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # max_examples x max_terms numbers at most
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    examples = texts.join(F.broadcast(saved(chosen, "examples")), "id").groupBy("text").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic"))
+
+    @F.pandas_udf("struct<forms:binary,counts:binary>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        found = [Counter(words(text)) for text in texts]
+        return pd.DataFrame({
+            "forms": [np.array([forms(word) for word in c], np.int64).tobytes() for c in found],
+            "counts": [np.array(list(c.values()), np.int32).tobytes() for c in found],
+        })
+
+    rows = examples.select("id", "toxic", counted("text").alias("w")).select("id", "toxic", "w.*").toArrow().sort_by("id")  # max_examples at most
+    ids, toxic = rows["id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy().astype(np.float64)
+    found = np.frombuffer(b"".join(rows["forms"].to_pylist()), np.int64).reshape(-1, 1 + len(BEGINNINGS))
+    per_example = [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
+    counts = np.concatenate([np.zeros(0, np.int32), *per_example])
+    example = np.repeat(np.arange(len(ids)), [len(c) for c in per_example])
+    del rows, per_example
+
+    spark = docs.sparkSession.sparkContext
+    terms = Terms(example, found, toxic)
+    shared_terms = spark.broadcast(terms)  # a few numbers for each word of the examples
+
+    def having(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared_terms.value
+        total = np.zeros(len(known.hashes), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                total[known.of(text)[0]] += 1
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"term": at, "n": total[at]})
+
+    seen = texts.select("text").mapInPandas(having, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(terms.hashes))
+    total[seen["term"].to_numpy()] = seen["n"].to_numpy()
+    index = Examples(example, terms.numbers(found), counts, rarity(docs.count(), total) * terms.telling, toxic, ids)
+    index.slope, index.offset = calibration(example, found, counts, toxic, ids) if len(ids) else (1.0, 0.0)
+    shared_index = spark.broadcast(index)
 
     @F.pandas_udf("struct<score:double,evidence:array<bigint>>")
-    def toxicity(at: pd.Series, n: pd.Series) -> pd.DataFrame:
-        examples, known, out = shared.value, {}, []
-        for a, c in zip(at, n):
-            weights = examples.vector(a, c)
-            key = (*a, *weights)  # many are equal, those without telling words all
-            if key not in known:
-                known[key] = examples.score(a, weights)
-            out.append(known[key])
-        return pd.DataFrame(out, columns=["score", "evidence"])
-
-    return vectors.select("id", toxicity("at", "n").alias("s")).select(F.col("id").alias("doc_id"), "s.score", "s.evidence")
+    def toxicity(texts: pd.Series) -> pd.DataFrame:
+        distinct = list(dict.fromkeys(texts))  # copies often lie together
+        scored = dict(zip(distinct, shared_index.value.scores([shared_terms.value.of(text) for text in distinct])))
+        return pd.DataFrame([scored[text] for text in texts], columns=["score", "evidence"])
+
+    return texts.select("id", toxicity("text").alias("s")).select(F.col("id").alias("doc_id"), "s.score", "s.evidence")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
