@@ -17,7 +17,7 @@ from callmetrics.operators import intervals, metrics, quality
 from callmetrics.plans import layers
 from callmetrics.plans.tables import check_equal, read_table, save_table
 from callmetrics.session import new_run_dir
-from callmetrics.sources.tables import read_call_records, read_cell_sites
+from callmetrics.sources.tables import delivery, read_call_records, read_cell_sites
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def gold_tower_hour_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     calls = silver_calls_build(spark, base_dir)
     written = layers.build_gold(calls, silver_layer(spark, base_dir).sites)
-    save_table(written, "gold_tower_hour", new_run_dir(spark, "gold"))
+    save_table(written, "gold_tower_hour", new_run_dir(spark, "gold"), built_from=delivery(spark, base_dir))
     table = read_table(spark, "gold_tower_hour")
     check_equal("calls in gold_tower_hour", table.agg(F.sum("calls")).first()[0] or 0, calls.count())
     return table

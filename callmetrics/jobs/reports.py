@@ -5,13 +5,33 @@ Dashboard jobs use the default scope: every non-NULL city and all towers.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetrics.jobs.layers import call_counts, gold, gold_tower_hour_build
 from callmetrics.jobs.refsql import GOLD_CTES, pct
 from callmetrics.operators import pages, reports
-from callmetrics.plans.tables import read_table, save_table
+from callmetrics.plans.tables import is_built_from, read_table, save_table
 from callmetrics.session import new_run_dir
+from callmetrics.sources.tables import delivery
+
+
+def scoped_report(
+    spark: SparkSession,
+    base_dir: str,
+    report: Callable[[DataFrame], DataFrame],
+    cities: Sequence[str] | None = None,
+    towers: Sequence[str] | None = None,
+) -> DataFrame:
+    """``report``, one of ``operators.reports``, over the gold rows of the chosen cities and towers.
+
+    Reads the saved ``gold_tower_hour`` and no call lines if that was built from the files now in
+    ``base_dir``; otherwise gold is computed from them.
+    """
+    saved = is_built_from(spark, "gold_tower_hour", delivery(spark, base_dir))
+    rows = read_table(spark, "gold_tower_hour") if saved else gold(spark, base_dir)
+    return report(reports.scope(rows, cities, towers))
 
 
 def worst_hour_per_tower(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,12 +32,14 @@ def save_table(
     namespace: str = NAMESPACE,
     partition_by: list[str] | None = None,
     expected: int | None = None,
+    built_from: str | None = None,
 ) -> int:
     """Writes ``df`` as a new Parquet version of table ``name`` and returns its row count.
 
     The count is read back from the written files' footers, so it checks
     what actually landed without a second pass over the data.  If it differs
-    from ``expected`` the name stays with the version before.
+    from ``expected`` the name stays with the version before.  ``built_from``
+    is kept with the table and names the input of this version.
     """
     spark = df.sparkSession
     ensure_namespace(spark, root, namespace)
@@ -50,9 +52,21 @@ def save_table(
     if expected is not None:
         check_equal(name, written, expected)
     point_table(spark, table_name(name, namespace), path, df.schema, partitioned=bool(partition_by))
+    if built_from is not None:
+        spark.sql(f"ALTER TABLE {table_name(name, namespace)} SET TBLPROPERTIES ('built_from' = '{built_from} {path.rsplit('/', 1)[1]}')")
     return written
 
 
+def is_built_from(spark: SparkSession, name: str, source: str, namespace: str = NAMESPACE) -> bool:
+    """Whether the table exists and the version it now stands for was saved as built from ``source``."""
+    full = table_name(name, namespace)
+    if not spark.catalog.tableExists(full):
+        return False
+    stamp = spark.sql(f"SHOW TBLPROPERTIES {full}").where("key = 'built_from'").first()
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()
+    return stamp is not None and place is not None and stamp.value == f"{source} {place.data_type.rstrip('/').rsplit('/', 1)[1]}"
+
+
 def point_table(
     spark: SparkSession, name: str, path: str, schema: StructType, source: str = "parquet", partitioned: bool = False, **options: str
 ) -> None:

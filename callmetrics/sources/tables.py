@@ -9,6 +9,7 @@ that file landed.  ``cell_sites`` is the site list as delivered, also text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CALL_COLUMNS = [
     "call_id",
@@ -36,6 +37,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def delivery(spark: SparkSession, base_dir: str) -> str:
+    """Names the state of the delivered calls and sites by their files' paths, sizes and times; reads no file."""
+    paths = [table_path(base_dir, name) for name in ("call_records", "cell_sites")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
+    return f"{row.n}:{row.h}"
+
+
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spreads a scan that arrived as fewer splits than the cluster has cores.
 
