@@ -22,9 +22,8 @@ def duplicate_calls(call_records: DataFrame) -> DataFrame:
     Versions compare the eight call columns with NULLs equal to each other.
     The few repeated ids are picked out first, so only their lines are compared.
     """
-    copies = F.count(F.lit(1)).over(Window.partitionBy("call_id"))
-    repeated = call_records.where(F.col("call_id").isNotNull()).withColumn("_copies", copies).where("_copies > 1")
-    g = repeated.groupBy("call_id").agg(
+    repeated = call_records.where(F.col("call_id").isNotNull()).groupBy("call_id").count().where("count > 1")
+    g = call_records.join(repeated, "call_id", "left_semi").groupBy("call_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.struct(*CALL_COLUMNS)).cast("long").alias("versions"),
         F.count_distinct("source_file").cast("long").alias("files"),
