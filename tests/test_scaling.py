@@ -6,10 +6,19 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from callmetrics import session
 from callmetrics.operators.expand import synthetic_calls
+from callmetrics.sources.tables import spread
 
 
 def test_planned_traffic_is_drawn_by_several_tasks(spark):
     sites = spark.createDataFrame([("T1", 16), ("T2", 4)], "tower_id string, capacity_channels int").coalesce(1)
     calls = synthetic_calls(sites, dt.date(2026, 3, 2), dt.date(2026, 3, 3))
     assert calls.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
+def test_partitions_follow_the_rows_where_shuffles_have_few(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    lines = spark.range(3000, numPartitions=8).withColumnRenamed("id", "call_id")
+    assert spread(lines, "call_id").rdd.getNumPartitions() == 30
+    assert spread(lines.where("call_id < 300"), "call_id").rdd.getNumPartitions() == 8
