@@ -39,6 +39,15 @@ def test_raw_csv_keeps_null_empty_padding_and_quotes(spark):
     assert back == dict(rows)
 
 
+def test_compressed_raw_csv_reads_back_alike(spark):
+    # Made-up values for the test.
+    rows = [("a", None), ("b", ""), ("c", " x\t"), ("d", 'q"u,o'), ("e", "two\nlines")]
+    out = tempfile.mkdtemp(prefix="csv-") + "/out"
+    io.write_raw_csv(spark.createDataFrame(rows, "k string, v string").coalesce(1), out, compression="gzip")
+    assert [n for n in os.listdir(out) if n.endswith(".csv.gz")]
+    assert {r.k: r.v for r in io.read_raw_csv(spark, out).collect()} == dict(rows)
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_gold_export_reads_back_as_gold(spark, request, which):
     base = request.getfixturevalue(which)
