@@ -22,3 +22,9 @@ def test_partitions_follow_the_rows_where_shuffles_have_few(spark, monkeypatch):
     lines = spark.range(3000, numPartitions=8).withColumnRenamed("id", "call_id")
     assert spread(lines, "call_id").rdd.getNumPartitions() == 30
     assert spread(lines.where("call_id < 300"), "call_id").rdd.getNumPartitions() == 8
+
+
+def test_a_task_gets_no_more_rows_where_shuffles_have_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    lines = spark.range(600, numPartitions=8).withColumnRenamed("id", "call_id")  # more than four cores' share
+    assert spread(lines, "call_id").rdd.getNumPartitions() == 6
