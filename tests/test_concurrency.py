@@ -85,3 +85,12 @@ def test_peak_does_not_depend_on_bucket_width(spark):
     for width in (1, 7, 60, 600):
         got = {(r.hour_of_day, r.peak_concurrent) for r in intervals.peak_concurrency(df, bucket_seconds=width).collect()}
         assert got == base == {(10, 3)}
+
+
+def test_a_call_is_moved_as_one_row(spark):
+    df = _calls(spark, [("2026-03-02 10:00:00", 300), ("2026-03-02 10:01:00", 0), ("2026-03-02 10:55:00", 900)])
+    assert intervals.start_hour_points(df).count() == 3
+    assert intervals._span_points(df, "DAY", intervals.day_start).count() == 3
+    series = intervals.concurrency_timeline(df).orderBy("event_ts").collect()
+    assert [(r.event_ts.strftime("%H:%M"), r.net_change, r.in_progress) for r in series] == [
+        ("10:00", 1, 1), ("10:01", 0, 1), ("10:05", -1, 0), ("10:55", 1, 1), ("11:10", -1, 0)]
