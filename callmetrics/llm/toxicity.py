@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,9 @@ BLOCK = 64
 FIRST = 8
 """Blocks that are searched before any is passed over."""
 
+MANY = 0.5
+"""If the common terms alone can't rule out more than the rest of the blocks, posting lists are read whole."""
+
 COMMON = 1 / 16
 """Terms in more than this share of the examples have a weight stored for every example instead of a list."""
 
@@ -55,11 +59,12 @@ def forms(word: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(word) >> 1, *(xxhash.xxh3_64_intdigest(f"{word[:n]}*") >> 1 if len(word) > n else 0 for n in BEGINNINGS)]
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions from each start to its end, and the number of the range each belongs to."""
+def _ranges(starts: np.ndarray, ends: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to its end, and for each the value of its range."""
     lengths = ends - starts
-    which = np.repeat(np.arange(len(starts)), lengths)
-    return np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which], which
+    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    at += np.arange(len(at))
+    return at, np.repeat(value, lengths)
 
 
 def _unit(value: np.ndarray, length: np.ndarray | float) -> np.ndarray:
@@ -70,16 +75,18 @@ def _unit(value: np.ndarray, length: np.ndarray | float) -> np.ndarray:
 class Terms:
     """Terms of a set of examples: ``hashes`` in rising order, and how well each tells toxic examples from others.
 
-    ``example`` and ``found`` have an entry for every distinct word of every example:
-    the example's number and the hashes of the word's forms.
+    ``example`` and ``word`` have an entry for every distinct word of every example:
+    the example's number and the word's row in ``found``, which holds the hashes of its forms.
     """
 
-    def __init__(self, example: np.ndarray, found: np.ndarray, toxic: np.ndarray):
+    def __init__(self, example: np.ndarray, word: np.ndarray, found: np.ndarray, toxic: np.ndarray):
         n, rate = len(toxic), (toxic.sum() + 1) / (len(toxic) + 2)
+        used = np.bincount(word, minlength=len(found)) > 0
+        found, word = found[used], (np.cumsum(used) - 1)[word]
         chosen, best, telling = found[:, 0].copy(), np.full(len(found), -1.0), np.zeros(len(found))
         for form in found.T:
             hashes, at = np.unique(form, return_inverse=True)
-            pairs = np.unique(at * n + example)  # a form counts once for each example
+            pairs = np.unique(at[word] * n + example)  # a form counts once for each example
             seen = np.bincount(pairs // n, minlength=len(hashes))
             bad = np.bincount(pairs // n, toxic[pairs % n], minlength=len(hashes))
             chi = (bad - seen * rate) ** 2 / (seen * rate * (1 - rate) + 1)
@@ -103,14 +110,15 @@ class Terms:
     def of(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and how often each occurs."""
         counts = Counter(words(text))
-        new = [word for word in counts if word not in self.known]
-        if new:
+        at = list(map(self.known.get, counts))
+        if None in at:
+            new = [word for word, number in zip(counts, at) if number is None]
             if len(self.known) > 300_000:
                 self.known.clear()
                 new = list(counts)
             self.known.update(zip(new, self.numbers(np.array([forms(word) for word in new], np.int64)).tolist()))
-        at = np.fromiter((self.known[word] for word in counts), np.int64, len(counts))
-        n = np.fromiter(counts.values(), np.int64, len(counts))
+            at = list(map(self.known.get, counts))
+        at, n = np.array(at, np.int64), np.array(list(counts.values()), np.int64)
         terms, place = np.unique(at[at >= 0], return_inverse=True)
         return terms, np.bincount(place, n[at >= 0], minlength=len(terms))
 
@@ -146,10 +154,10 @@ class Examples:
         term, row, value = term[listed], row[listed], value[listed]
         self.weights, self.toxic, self.ids = weights, toxic[order], ids[order]
         self.rate = (toxic.sum() + 1) / (len(ids) + 2)
-        self.rows, self.values = row.astype(np.int32), value.astype(np.float32)
+        self.rows, self.values = row, value
         block = row // BLOCK
         first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
-        self.blocks, self.parts = block[first].astype(np.int32), np.append(first, len(term))
+        self.blocks, self.parts = block[first], np.append(first, len(term))
         self.highest = np.maximum.reduceat(self.values, first) if len(first) else self.values
         self.lists = np.searchsorted(term[first], np.arange(len(weights) + 1))
         self.slope, self.offset = 1.0, 0.0
@@ -178,19 +186,29 @@ class Examples:
         n = len(self.ids)
         if not n:
             return np.zeros(0, np.int64), np.zeros(0)
-        parts, of = _ranges(self.lists[terms], self.lists[terms + 1])
-        weight, block = vector[of], self.blocks[parts]
+        parts, weight = _ranges(self.lists[terms], self.lists[terms + 1], vector)
+        block = self.blocks[parts]
         bounds = np.maximum.reduceat(cosines, np.arange(0, n, BLOCK))
         bounds += np.bincount(block, self.highest[parts] * weight, minlength=len(bounds))
+        least = np.partition(cosines, n - nearest)[n - nearest] if n > nearest else 0.0
+        if (bounds >= least).mean() > MANY:
+            at, weights = _ranges(self.parts[self.lists[terms]], self.parts[self.lists[terms + 1]], vector)
+            weights *= self.values[at]
+            return self._nearest(cosines + np.bincount(self.rows[at], weights, minlength=n), nearest)
         early = np.zeros(len(bounds), bool)
         early[np.argsort(-bounds, kind="stable")[:FIRST]] = True
-        least = 0.0
         for searched in (early, ~early):
-            here = (searched & (bounds >= least))[block]
-            at, part = _ranges(self.parts[parts[here]], self.parts[parts[here] + 1])
-            cosines = cosines + np.bincount(self.rows[at], self.values[at] * weight[here][part], minlength=n)
+            here = np.flatnonzero((searched & (bounds >= least))[block])
+            at, weights = _ranges(self.parts[parts[here]], self.parts[parts[here] + 1], weight[here])
+            weights *= self.values[at]
+            cosines = cosines + np.bincount(self.rows[at], weights, minlength=n)
             if n > nearest:
                 least = np.partition(cosines, n - nearest)[n - nearest]
+        return self._nearest(cosines, nearest)
+
+    def _nearest(self, cosines: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+        n = len(cosines)
+        least = np.partition(cosines, n - nearest)[n - nearest] if n > nearest else 0.0
         rows = np.flatnonzero((cosines > 0) & (cosines >= least))
         rows = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:nearest]]
         return rows, cosines[rows]
@@ -210,27 +228,58 @@ def rarity(documents: int, having: np.ndarray) -> np.ndarray:
     return np.log((1 + documents) / (1 + having)) + 1
 
 
-def calibration(example: np.ndarray, found: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, folds: int = 5) -> tuple[float, float]:
-    """Slope and offset that turn the log-odds of votes into those of toxicity.
+@dataclass
+class Labelled:
+    """Labelled examples by their words.
 
-    The examples of each fold are voted on by the others, whose labels alone decide the weights of terms.
+    ``example``, ``word`` and ``counts`` have an entry for every distinct word of every example, by rising example;
+    ``found`` has the hashes of each word's forms, ``toxic`` and ``ids`` an entry for each example.
     """
-    votes, fold = np.zeros(len(ids)), np.arange(len(ids)) % folds
-    for k in range(folds):
-        kept = fold != k
-        number = np.cumsum(kept) - 1
-        mine = kept[example]
-        terms = Terms(number[example[mine]], found[mine], toxic[kept])
-        at = terms.numbers(found)
-        having = np.bincount(np.unique(at[mine] * len(ids) + example[mine]) // len(ids), minlength=len(terms.hashes))
-        index = Examples(number[example[mine]], at[mine], counts[mine], rarity(kept.sum(), having) * terms.telling, toxic[kept], ids[kept])
-        starts = np.searchsorted(example, np.arange(len(ids) + 1))
+
+    example: np.ndarray
+    word: np.ndarray
+    counts: np.ndarray
+    found: np.ndarray
+    toxic: np.ndarray
+    ids: np.ndarray
+
+    def votes(self, left_out: np.ndarray) -> np.ndarray:
+        """Votes of the other examples on those left out, whose labels don't count."""
+        kept, n = ~left_out, len(self.ids)
+        number, mine = np.cumsum(kept) - 1, kept[self.example]
+        terms = Terms(number[self.example[mine]], self.word[mine], self.found, self.toxic[kept])
+        at = terms.numbers(self.found)[self.word]
+        having = np.bincount(np.unique(at[mine] * n + self.example[mine]) // n, minlength=len(terms.hashes))
+        index = Examples(number[self.example[mine]], at[mine], self.counts[mine], rarity(kept.sum(), having) * terms.telling, self.toxic[kept], self.ids[kept])
+        starts = np.searchsorted(self.example, np.arange(n + 1))
         texts = []
-        for i in np.flatnonzero(~kept):
+        for i in np.flatnonzero(left_out):
             own = slice(starts[i], starts[i + 1])
             its, place = np.unique(at[own][at[own] >= 0], return_inverse=True)
-            texts.append((its, np.bincount(place, counts[own][at[own] >= 0], minlength=len(its))))
-        votes[~kept] = [index.vote(*nearest) for nearest in index.neighbours(texts)]
+            texts.append((its, np.bincount(place, self.counts[own][at[own] >= 0], minlength=len(its))))
+        return np.array([index.vote(*nearest) for nearest in index.neighbours(texts)])
+
+
+def calibration(spark: SparkSession, labelled: Labelled, folds: int = 5) -> tuple[float, float]:
+    """Slope and offset that turn the log-odds of votes into those of toxicity.
+
+    The examples of each fold are voted on by the others, whose labels alone decide the weights of terms.  Each fold is a task
+    and has its share of toxic examples.
+    """
+    fold = np.empty(len(labelled.ids), np.int64)
+    fold[np.argsort(labelled.toxic, kind="stable")] = np.arange(len(fold)) % folds
+    shared = spark.sparkContext.broadcast(labelled)
+
+    def voted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in batch["id"]:
+                if (fold == k).any():
+                    yield pd.DataFrame({"example": np.flatnonzero(fold == k), "vote": shared.value.votes(fold == k)})
+
+    found = spark.range(0, folds, 1, folds).mapInPandas(voted, "example long, vote double").toArrow()
+    shared.destroy()
+    votes, toxic = np.zeros(len(labelled.ids)), labelled.toxic
+    votes[found["example"].to_numpy()] = found["vote"].to_numpy()
     x, w = np.column_stack((votes, np.ones(len(votes)))), np.array([1.0, 0.0])
     for _ in range(50):  # Newton's method in short steps, held near slope 1 and offset 0
         p = (1 + np.tanh(x @ w / 2)) / 2
@@ -256,25 +305,39 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     examples = texts.join(F.broadcast(saved(chosen, "examples")), "id").groupBy("text").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic"))
 
-    @F.pandas_udf("struct<forms:binary,counts:binary>")
+    @F.pandas_udf("struct<words:binary,counts:binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
         found = [Counter(words(text)) for text in texts]
         return pd.DataFrame({
-            "forms": [np.array([forms(word) for word in c], np.int64).tobytes() for c in found],
+            "words": [np.array([forms(word)[0] for word in c], np.int64).tobytes() for c in found],
             "counts": [np.array(list(c.values()), np.int32).tobytes() for c in found],
         })
 
+    def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
+        for batch in batches:
+            new = {word for text in batch["text"] for word in words(text)} - seen
+            seen |= new
+            yield pd.DataFrame({"forms": [forms(word) for word in new]})
+
+    examples = saved(examples, "example-texts")
+    found = examples.select("text").mapInPandas(vocabulary, "forms array<long>").groupBy(F.col("forms")[0].alias("word")).agg(F.min("forms").alias("forms"))
+    found = found.select(*[F.col("forms")[k].alias(f"f{k}") for k in range(1 + len(BEGINNINGS))]).toArrow()
+    found = np.column_stack([column.to_numpy() for column in found.columns]).astype(np.int64)
+    found = found[np.argsort(found[:, 0])]
     rows = examples.select("id", "toxic", counted("text").alias("w")).select("id", "toxic", "w.*").toArrow().sort_by("id")  # max_examples at most
-    ids, toxic = rows["id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy().astype(np.float64)
-    found = np.frombuffer(b"".join(rows["forms"].to_pylist()), np.int64).reshape(-1, 1 + len(BEGINNINGS))
-    per_example = [np.frombuffer(c, np.int32) for c in rows["counts"].to_pylist()]
-    counts = np.concatenate([np.zeros(0, np.int32), *per_example])
-    example = np.repeat(np.arange(len(ids)), [len(c) for c in per_example])
-    del rows, per_example
+    word = [np.searchsorted(found[:, 0], np.frombuffer(w.as_py(), np.int64)).astype(np.int32) for w in rows["words"]]
+    labelled = Labelled(
+        np.repeat(np.arange(len(word)), [len(w) for w in word]), np.concatenate([np.zeros(0, np.int32), *word]),
+        np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(c.as_py(), np.int32) for c in rows["counts"])]), found,
+        rows["toxic"].to_numpy().astype(np.float64), rows["id"].to_numpy().astype(np.int64),
+    )
+    del rows, word
 
-    spark = docs.sparkSession.sparkContext
-    terms = Terms(example, found, toxic)
-    shared_terms = spark.broadcast(terms)  # a few numbers for each word of the examples
+    spark = docs.sparkSession
+    slope, offset = calibration(spark, labelled) if len(labelled.ids) else (1.0, 0.0)
+    terms = Terms(labelled.example, labelled.word, found, labelled.toxic)
+    shared_terms = spark.sparkContext.broadcast(terms)  # a few numbers for each word of the examples
 
     def having(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared_terms.value
@@ -288,9 +351,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
     seen = texts.select("text").mapInPandas(having, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(len(terms.hashes))
     total[seen["term"].to_numpy()] = seen["n"].to_numpy()
-    index = Examples(example, terms.numbers(found), counts, rarity(docs.count(), total) * terms.telling, toxic, ids)
-    index.slope, index.offset = calibration(example, found, counts, toxic, ids) if len(ids) else (1.0, 0.0)
-    shared_index = spark.broadcast(index)
+    at = terms.numbers(found)[labelled.word]
+    index = Examples(labelled.example, at, labelled.counts, rarity(docs.count(), total) * terms.telling, labelled.toxic, labelled.ids)
+    index.slope, index.offset = slope, offset
+    shared_index = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf("struct<score:double,evidence:array<bigint>>")
     def toxicity(texts: pd.Series) -> pd.DataFrame:

@@ -38,6 +38,17 @@ def test_neighbours_are_those_of_a_search_of_all_examples():
         assert index.ids[rows].tolist() == ids[best].tolist() and np.array_equal(cosines, every[best])
 
 
+def test_examples_left_out_are_scored_in_tasks(spark):
+    labelled = toxicity.Labelled(
+        np.repeat(np.arange(60), 2), np.column_stack((np.arange(60) % 2, np.arange(60) % 7 + 2)).ravel(), np.ones(120, np.int32),
+        np.array([toxicity.forms(f"word{i}") for i in range(9)]), np.arange(60) % 2 * 1.0, np.arange(60),
+    )
+    votes = labelled.votes(np.arange(60) % 5 == 0)
+    assert len(votes) == 12 and (votes[1::2] > 0).all() and (votes[::2] < 0).all()
+    slope, offset = toxicity.calibration(spark, labelled)
+    assert slope > 0.5 and abs(offset) < 1
+
+
 def test_an_insult_of_three_examples_is_found(spark):
     insults = {i: " you zorgfool" for i in (10, 20, 30, 310, 320)} | {i: " such a blimwit" for i in range(5, 400, 13)}
     rows = [(i, prose(i, 40) + insults.get(i, "") + " " + prose(i + 1000, 10)) for i in range(400)]
